@@ -15,7 +15,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LAKE_ZONE = "Europe/Warsaw"
-_EPOCH_NTZ = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
 _HOUR_US = 3_600_000_000
 _DAY_US = 24 * _HOUR_US
 
@@ -30,7 +29,7 @@ def wall_micros(ts, zone: str = LAKE_ZONE) -> Column:
 
 
 def _ntz_from_micros(micros: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", micros, _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", micros, F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz"))
 
 
 def local_time(ts, zone: str = LAKE_ZONE) -> Column:

@@ -75,7 +75,7 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, unique: str, order) ->
     """
     firsts = first_per_value(rows, unique, order)
     stored = target.where(F.col(unique).isNotNull()).select(unique)
-    fresh = firsts.join(stored, unique, "left_anti")
+    fresh = firsts.join(stored, unique, "left_anti").select(*rows.columns)
     return fresh.unionByName(rows.where(F.col(unique).isNull()))
 
 

@@ -89,3 +89,46 @@ def capture_orders_changelog(spark: SparkSession, root: str) -> DataFrame:
     path = _write_topic(spark, out, t, "capture_orders_changelog")
     return spark.read.parquet(path).select("id", "op", F.hex("key").alias("key_hex"),
                                            F.hex("value").alias("value_hex"), "partition", "offset")
+
+
+# Reference SQL (DuckDB) of the results above, over the tables as views.
+SNAPSHOT_EVENTS_SQL = """
+SELECT id, 'r' AS op, customer_id, product_id, quantity, note
+FROM order_snapshots WHERE snapshot_date = DATE '2025-06-01'
+"""
+
+_ORDER_VERSIONS = """
+WITH o AS (SELECT * FROM order_snapshots WHERE snapshot_date = DATE '2025-06-01'),
+     n AS (SELECT * FROM order_snapshots WHERE snapshot_date = DATE '2025-06-02'),
+ev AS (
+  SELECT n.id, 'c' AS op, n.customer_id, n.product_id, n.quantity, n.note
+  FROM n LEFT JOIN o ON o.id = n.id WHERE o.id IS NULL
+  UNION ALL
+  SELECT n.id, 'u', n.customer_id, n.product_id, n.quantity, n.note
+  FROM n JOIN o ON o.id = n.id
+  WHERE o.customer_id IS DISTINCT FROM n.customer_id OR o.product_id IS DISTINCT FROM n.product_id
+     OR o.quantity IS DISTINCT FROM n.quantity OR o.note IS DISTINCT FROM n.note
+  UNION ALL
+  SELECT o.id, 'd', NULL, NULL, NULL, NULL
+  FROM o LEFT JOIN n ON o.id = n.id WHERE n.id IS NULL)
+"""
+
+CHANGE_EVENTS_SQL = _ORDER_VERSIONS + """
+SELECT id, CAST(1 AS INTEGER) AS seq, op, customer_id, product_id, quantity, note FROM ev
+UNION ALL
+SELECT id, CAST(2 AS INTEGER), NULL, NULL, NULL, NULL, NULL FROM ev WHERE op = 'd'
+"""
+
+ROUNDTRIP_DIFF_SQL = _ORDER_VERSIONS + """,
+applied AS (
+  SELECT o.id, o.customer_id, o.product_id, o.quantity, o.note
+  FROM o LEFT JOIN ev ON ev.id = o.id WHERE ev.id IS NULL
+  UNION ALL
+  SELECT id, customer_id, product_id, quantity, note FROM ev WHERE op IN ('c', 'u'))
+SELECT coalesce(n.id, a.id) AS id,
+       CASE WHEN a.id IS NULL THEN 'missing' WHEN n.id IS NULL THEN 'extra' ELSE 'differs' END AS kind
+FROM applied a FULL OUTER JOIN n ON a.id = n.id
+WHERE a.id IS NULL OR n.id IS NULL
+   OR a.customer_id IS DISTINCT FROM n.customer_id OR a.product_id IS DISTINCT FROM n.product_id
+   OR a.quantity IS DISTINCT FROM n.quantity OR a.note IS DISTINCT FROM n.note
+"""

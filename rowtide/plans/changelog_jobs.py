@@ -77,3 +77,32 @@ def dead_letter_quarantine(spark: SparkSession, root: str) -> DataFrame:
     bad.write.parquet(f"{job}/quarantine")
     land_batch(spark, recs, reg, topics(), f"{job}/lake")
     return spark.read.parquet(f"{job}/quarantine")
+
+
+# Reference SQL (DuckDB) of the results above, over the tables as views.
+SHOP_TOPIC_RECORDS_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM change_records
+WHERE topic IN ('shopdb.public.customers', 'shopdb.public.products', 'shopdb.public.orders')
+"""
+
+ORDERS_TOPIC_RECORDS_SQL = """
+SELECT "partition", "offset", value FROM change_records WHERE topic = 'shopdb.public.orders'
+"""
+
+RECORD_FRAMES_SQL = """
+SELECT topic, "partition", "offset",
+       CASE WHEN octet_length(value) >= 1 THEN CAST(('0x' || substr(hex(value), 1, 2)) AS INTEGER) END AS magic,
+       CASE WHEN octet_length(value) >= 5 THEN CAST(
+         CAST(('0x' || substr(hex(value), 3, 8)) AS BIGINT)
+         - CASE WHEN CAST(('0x' || substr(hex(value), 3, 8)) AS BIGINT) >= 2147483648
+                THEN 4294967296 ELSE 0 END AS INTEGER) END AS schema_id,
+       CASE WHEN value IS NULL THEN NULL
+            WHEN octet_length(value) >= 6 THEN unhex(substr(hex(value), 11))
+            ELSE ''::BLOB END AS payload
+FROM change_records
+"""
+
+ORDERS_NON_TOMBSTONES_SQL = """
+SELECT "partition", "offset" FROM change_records
+WHERE topic = 'shopdb.public.orders' AND value IS NOT NULL
+"""

@@ -97,3 +97,76 @@ def lake_retrieval_preview(spark: SparkSession, table_path: str, n: int = 5) ->
     rows = lake.latest_nonempty_file(spark, table_path)
     with_pos = rows.select("*", F.col("_metadata.row_index").alias("_row"))
     return with_pos.orderBy("_row").limit(n).drop("_row")
+
+
+# Reference SQL (DuckDB) of the results above, over the tables as views.
+LAKE_ROWS_SQL = "SELECT * FROM orders_lake"
+
+WARSAW_WALL_TIME_SQL = """
+SELECT id, ingestion_ts, timezone('Europe/Warsaw', ingestion_ts) AS ingestion_local FROM orders_lake
+"""
+
+WARSAW_DAY_ROWS_SQL = """
+SELECT * FROM orders_lake
+WHERE ingestion_ts >= TIMESTAMPTZ '2025-10-25 22:00:00+00' AND ingestion_ts < TIMESTAMPTZ '2025-10-26 23:00:00+00'
+"""
+
+_ALL_NULL = ("id IS NULL AND customer_id IS NULL AND product_id IS NULL AND quantity IS NULL AND note IS NULL")
+
+ROWS_PER_STAMP_SQL = f"""
+SELECT ingestion_ts, count(*) AS rows, count(*) FILTER (WHERE {_ALL_NULL}) AS null_rows,
+       count(DISTINCT id) AS distinct_ids
+FROM orders_lake GROUP BY ingestion_ts
+"""
+
+ROWS_PER_WARSAW_DAY_SQL = f"""
+SELECT CAST(timezone('Europe/Warsaw', ingestion_ts) AS DATE) AS ingest_date, count(*) AS rows,
+       count(*) FILTER (WHERE {_ALL_NULL}) AS null_rows, count(DISTINCT id) AS distinct_ids,
+       count(DISTINCT ingestion_ts) AS batches
+FROM orders_lake GROUP BY 1
+"""
+
+NEWEST_FIVE_ROWS_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY ingestion_ts DESC, id ASC NULLS LAST, customer_id ASC NULLS LAST,
+              product_id ASC NULLS LAST, quantity ASC NULLS LAST, note ASC NULLS LAST) AS INTEGER) AS rank,
+         id, customer_id, product_id, quantity, note, ingestion_ts
+  FROM orders_lake)
+WHERE rank <= 5
+"""
+
+ROWS_PER_DAY_FOLDER_SQL = """
+SELECT CAST(timezone('Europe/Warsaw', ingestion_ts) AS DATE) AS ingest_date, count(*) AS rows
+FROM orders_lake GROUP BY 1
+"""
+
+_ORDERS_DATA_FILES = """
+SELECT path, modificationTime, length FROM lake_listing
+WHERE starts_with(path, 's3a://lakehouse-bucket/output/shopdb.public.orders/') AND ends_with(path, '.parquet')
+  AND NOT regexp_matches(substr(path, 52), '(^|/)[_.]')
+"""
+
+ORDERS_DATA_FILES_SQL = _ORDERS_DATA_FILES
+
+ORDERS_FILES_BY_RECENCY_SQL = f"""
+SELECT path, modificationTime, row_number() OVER (ORDER BY modificationTime DESC, path ASC) AS rank
+FROM ({_ORDERS_DATA_FILES})
+"""
+
+LAKE_TABLE_SIZES_SQL = """
+WITH p AS (
+  SELECT path, modificationTime, length,
+         regexp_extract(path, '^s3a://lakehouse-bucket/output/([^/]+)/(.*)$', 1) AS topic,
+         regexp_extract(path, '^s3a://lakehouse-bucket/output/([^/]+)/(.*)$', 2) AS rest
+  FROM lake_listing),
+f AS (
+  SELECT *, ends_with(path, '.parquet') AND NOT regexp_matches(rest, '(^|/)[_.]') AS data_like FROM p
+  WHERE topic <> '')
+SELECT topic,
+       count(*) FILTER (WHERE data_like AND length > 0) AS data_files,
+       coalesce(sum(length) FILTER (WHERE data_like AND length > 0), 0)::BIGINT AS data_bytes,
+       count(*) FILTER (WHERE data_like AND length = 0) AS empty_files,
+       count(*) FILTER (WHERE starts_with(rest, '_delta_log/')) AS log_files,
+       max(modificationTime) FILTER (WHERE data_like AND length > 0) AS last_modified
+FROM f GROUP BY topic
+"""

@@ -48,7 +48,7 @@ def conform_types(spark: SparkSession, root: str) -> DataFrame:
         "batch_id", "line", "name", "email", "accepted", "reason")
     job = new_job_dir(spark, "conform_types")
     checked.write.partitionBy("accepted").parquet(f"{job}/checked")
-    return spark.read.parquet(f"{job}/checked").select("batch_id", "line", "name", "email", "accepted", "reason")
+    return spark.read.schema(checked.schema).parquet(f"{job}/checked").select(*checked.columns)
 
 
 def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +91,8 @@ def load_signups(spark: SparkSession, customers_path: str, signups: DataFrame, r
     checked.where(~F.col("accepted")).select("id", "batch_id", "line", "name", "email", "reason") \
         .write.mode("append").parquet(rejects_path)
     accepted = checked.where(F.col("accepted")).select("id", "batch_id", "line", "name", "email")
-    inserted = tables.insert_if_absent(target, accepted, "email", INSERT_ORDER).select("id", "name", "email")
+    # Identical resubmitted rows tie on (batch_id, line); the lower id is the first.
+    inserted = tables.insert_if_absent(target, accepted, "email", [*INSERT_ORDER, "id"]).select("id", "name", "email")
     staged = materialize(inserted, spark, "signup_inserted")
     staged.write.mode("append").parquet(customers_path)
     signups.select("batch_id").distinct().write.mode("append").parquet(loads_path)
@@ -117,3 +118,65 @@ def create_if_absent(spark: SparkSession, path: str, initial: DataFrame) -> bool
         return False
     initial.write.parquet(path)
     return True
+
+
+# Reference SQL (DuckDB) of the results above, over the tables as views.
+CUSTOMER_KEYS_SQL = "SELECT id FROM shop_customers"
+
+DUPLICATE_INSERT_KEYS_SQL = """
+SELECT batch_id, line, count(*) AS rows FROM customer_inserts
+GROUP BY batch_id, line HAVING count(*) > 1 OR batch_id IS NULL OR line IS NULL
+"""
+
+DUPLICATE_EMAILS_SQL = """
+SELECT email, count(*) AS rows FROM customer_inserts WHERE email IS NOT NULL
+GROUP BY email HAVING count(*) > 1
+"""
+
+DANGLING_REFERENCES_SQL = """
+SELECT snapshot_date, id, 'customer_id' AS "column", customer_id AS value FROM order_snapshots
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT id FROM shop_customers)
+UNION ALL
+SELECT snapshot_date, id, 'product_id' AS "column", product_id AS value FROM order_snapshots
+WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT id FROM shop_products)
+"""
+
+INSERTED_SIGNUPS_SQL = """
+WITH firsts AS (
+  SELECT batch_id, line, name, email,
+         row_number() OVER (PARTITION BY email ORDER BY batch_id, line) AS rn
+  FROM customer_inserts WHERE email IS NOT NULL)
+SELECT batch_id, line, name, email FROM firsts
+WHERE rn = 1 AND email NOT IN (SELECT email FROM shop_customers WHERE email IS NOT NULL)
+UNION ALL
+SELECT batch_id, line, name, email FROM customer_inserts WHERE email IS NULL
+"""
+
+CONFORMED_SIGNUPS_SQL = """
+SELECT batch_id, line, name, email,
+       coalesce(length(name), 0) <= 100 AND coalesce(length(email), 0) <= 100 AS accepted,
+       CASE WHEN length(name) > 100 THEN 'name_too_long'
+            WHEN length(email) > 100 THEN 'email_too_long' END AS reason
+FROM customer_inserts
+"""
+
+SIGNUP_SERIALS_SQL = """
+SELECT batch_id, line,
+       (SELECT max(id) FROM shop_customers) + row_number() OVER (ORDER BY batch_id, line) AS id
+FROM customer_inserts
+"""
+
+LOADED_SIGNUPS_SQL = """
+WITH numbered AS (
+  SELECT *, (SELECT max(id) FROM shop_customers) + row_number() OVER (ORDER BY batch_id, line) AS id
+  FROM customer_inserts),
+accepted AS (
+  SELECT * FROM numbered WHERE coalesce(length(name), 0) <= 100 AND coalesce(length(email), 0) <= 100),
+firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY email ORDER BY batch_id, line, id) AS rn
+  FROM accepted WHERE email IS NOT NULL)
+SELECT id, name, email FROM firsts
+WHERE rn = 1 AND email NOT IN (SELECT email FROM shop_customers WHERE email IS NOT NULL)
+UNION ALL
+SELECT id, name, email FROM accepted WHERE email IS NULL
+"""
