@@ -7,7 +7,7 @@ All of these are narrow (no shuffle) except :func:`distinct_records`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.framing import magic_byte, payload, schema_id
@@ -73,10 +73,12 @@ def decode_topics(records: DataFrame, registry: SchemaRegistry, topics=None) ->
                           registry)
 
 
-def decode_topic(records: DataFrame, registry: SchemaRegistry, topic: str, columns=None) -> DataFrame:
-    """Decode one topic with its rows in the latest value schema."""
+def decode_topic(records: DataFrame, registry: SchemaRegistry, topic: str, columns=None,
+                 keep_binary: bool = False) -> DataFrame:
+    """Decode one topic with its rows in the latest value schema (key and value bytes dropped)."""
     cols = columns or ["topic", "key", "value", "partition", "offset"]
-    return decode_changes(spread(topic_route(records, topic).select(*cols)), registry, topic, rows=True)
+    return decode_changes(spread(topic_route(records, topic).select(*cols)), registry, topic, rows=True,
+                          keep_binary=keep_binary)
 
 
 def event_key(op="op", before_id="before_id", after_id="after_id") -> Column:
@@ -112,5 +114,3 @@ def ingestion_stamp(df: DataFrame, clock: Column | None = None) -> DataFrame:
     return df.withColumn("ingestion_ts", clock if clock is not None else F.current_timestamp())
 
 
-def read_registry(spark: SparkSession, schemas: DataFrame) -> SchemaRegistry:
-    return SchemaRegistry.from_dataframe(schemas)

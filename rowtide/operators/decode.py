@@ -162,7 +162,7 @@ def _get_id(rec):
 
 
 def decode_changes(records: DataFrame, registry: SchemaRegistry, topic: str | None = None,
-                   rows: bool = False) -> DataFrame:
+                   rows: bool = False, keep_binary: bool = True) -> DataFrame:
     """Append decoded envelope columns to change records.
 
     ``records`` needs ``topic``, ``key`` and ``value``; every other column is
@@ -176,6 +176,8 @@ def decode_changes(records: DataFrame, registry: SchemaRegistry, topic: str | No
     With ``rows=True`` and a single ``topic``, also adds ``before`` and
     ``after`` structs in the topic's latest value schema; fields the writer
     schema lacks take their defaults.  A corrupt value gives null structs.
+    With ``keep_binary=False`` the ``key`` and ``value`` bytes are not passed
+    back, which saves moving them through Arrow twice.
     """
     if rows and topic is None:
         raise ValueError("rows=True needs a single topic")
@@ -185,13 +187,14 @@ def decode_changes(records: DataFrame, registry: SchemaRegistry, topic: str | No
     plan = registry.topic_plan(topics)
     latest_text = plan[topic]["latest"] if rows else None
 
-    fields = list(records.schema.fields) + META_FIELDS
+    passed = [i for i, f in enumerate(records.schema.fields) if keep_binary or f.name not in ("key", "value")]
+    fields = [records.schema.fields[i] for i in passed] + META_FIELDS
     if rows:
         rstruct = row_struct(registry, topic)
         fields += [T.StructField("before", rstruct, True), T.StructField("after", rstruct, True)]
     out_schema = T.StructType(fields)
     arrow_schema = to_arrow_schema(out_schema)
-    n_in = len(records.schema.fields)
+    n_in = len(passed)
 
     def run(batches):
         codecs = {}
@@ -223,7 +226,7 @@ def decode_changes(records: DataFrame, registry: SchemaRegistry, topic: str | No
                     proj = codec.project
                     befores.append(proj(before) if proj and before is not None else None)
                     afters.append(proj(after) if proj and after is not None else None)
-            arrays = [batch.column(i).cast(arrow_schema.field(i).type) for i in range(n_in)]
+            arrays = [batch.column(i).cast(arrow_schema.field(j).type) for j, i in enumerate(passed)]
             for j, c in enumerate(cols):
                 arrays.append(pa.array(c, type=arrow_schema.field(n_in + j).type))
             if rows:

@@ -41,7 +41,7 @@ def test_decode_matches_java_avro(spark, table):
     root = data_dir("sf0.001")
     reg = registry(spark, root)
     t = topic(table)
-    dec = cl.decode_topic(records(spark, root), reg, t).collect()
+    dec = cl.decode_topic(records(spark, root), reg, t, keep_binary=True).collect()
     versions = reg.versions(f"{t}-value")
     fields = [f.name for f in cl.decode_topic(records(spark, root), reg, t).schema["after"].dataType.fields]
     checked = 0
