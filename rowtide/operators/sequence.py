@@ -80,3 +80,34 @@ def consecutive_numbers(df: DataFrame, order, out: str, group=(), start=0, mater
     joined = placed.join(F.broadcast(bases) if not g else bases, ["_pid", *g])
     return (joined.withColumn(out, F.lit(start) + F.col("_base") + F.col("_pos") - F.col("_p0"))
             .drop("_pid", "_pos", "_p0", "_base"))
+
+
+def previous_in_order(df: DataFrame, group, order, value: Column, out: str,
+                      block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``out`` = ``value`` of the previous row in ``order`` within ``group``.
+
+    ``order`` is a list of columns, the first numeric; blocks are cut on it,
+    so a group with very many rows (a hot key) is scanned in many tasks.
+    ``out`` is null for a group's first row; wrap ``value`` in a struct to
+    tell a null value from no previous row.
+    """
+    group, order = list(group), list(order)
+    b = df.withColumn("_v", value).withColumn("_block", F.floor(F.col(order[0]) / F.lit(block)))
+    per_block = b.groupBy(*group, "_block").agg(F.max_by("_v", F.struct(*order)).alias("_blast"))
+    carry = per_block.select(*group, "_block",
+                             F.lag("_blast").over(Window.partitionBy(*group).orderBy("_block")).alias("_carry"))
+    within = Window.partitionBy(*group, "_block").orderBy(*order)
+    return (b.withColumn("_inner", F.lag("_v").over(within))
+            .withColumn("_first", F.lag(F.lit(1)).over(within).isNull())
+            .join(carry, [*group, "_block"], "left")
+            .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_inner")))
+            .drop("_v", "_block", "_inner", "_carry", "_first"))
+
+
+def next_in_order(df: DataFrame, group, order, value: Column, out: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``out`` = ``value`` of the next row in ``order`` within ``group`` (see previous_in_order)."""
+    neg = [f"_neg{i}" for i in range(len(order))]
+    flipped = df
+    for n, c in zip(neg, order):
+        flipped = flipped.withColumn(n, -F.col(c))
+    return previous_in_order(flipped, group, neg, value, out, block).drop(*neg)

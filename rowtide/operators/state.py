@@ -4,7 +4,8 @@ Change events of a row are ordered by the log position ``lsn`` (ties broken
 by the larger record offset), never by broker offset or timestamp.  Picking
 the last event per key is an aggregation with ``max_by``, which combines
 map-side, so a key that holds a large share of all changes costs one partial
-row per task rather than one huge group.
+row per task rather than one huge group.  Comparing an event with the key's
+previous or next one uses block-wise scans on ``lsn`` for the same reason.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.operators.changelog import distinct_records, event_key, good
+from rowtide.operators.sequence import next_in_order, previous_in_order
 
 
 def keyed_events(decoded: DataFrame) -> DataFrame:
@@ -46,14 +48,12 @@ def validity_history(decoded: DataFrame) -> DataFrame:
     delete closes the version before it and gives no row of its own.
     """
     events = keyed_events(decoded).select("row_key", "lsn", "offset", "op", "ts_ms", "after")
-    w = Window.partitionBy("row_key").orderBy("lsn", "offset")
-    nxt = events.withColumn("_next_ms", F.lead("ts_ms").over(w)).withColumn(
-        "_has_next", F.lead(F.lit(True)).over(w).isNotNull())
+    nxt = next_in_order(events, ["row_key"], ["lsn", "offset"], F.struct("ts_ms"), "_next")
     return (nxt.where(F.col("op") != "d")
             .select("after.*",
                     F.timestamp_millis("ts_ms").alias("valid_from"),
-                    F.timestamp_millis("_next_ms").alias("valid_to"),
-                    (~F.col("_has_next")).alias("is_current"),
+                    F.timestamp_millis(F.col("_next.ts_ms")).alias("valid_to"),
+                    F.col("_next").isNull().alias("is_current"),
                     "lsn"))
 
 
@@ -65,11 +65,10 @@ def value_changes(decoded: DataFrame, value: str) -> DataFrame:
     """
     events = (keyed_events(decoded).where(F.col("op") != "d")
               .select("row_key", "lsn", "offset", "ts_ms", F.col("after").getField(value).alias(value)))
-    w = Window.partitionBy("row_key").orderBy("lsn", "offset")
-    prev = events.withColumn("_prev", F.lag(value).over(w)).withColumn("_first", F.lag(F.lit(1)).over(w).isNull())
-    return (prev.where(F.col("_first") | ~F.col(value).eqNullSafe(F.col("_prev")))
+    prev = previous_in_order(events, ["row_key"], ["lsn", "offset"], F.struct(value), "_prev")
+    return (prev.where(F.col("_prev").isNull() | ~F.col(value).eqNullSafe(F.col("_prev").getField(value)))
             .select(F.col("row_key").alias("id"), "lsn", "ts_ms", value,
-                    F.col("_prev").alias(f"previous_{value}")))
+                    F.col("_prev").getField(value).alias(f"previous_{value}")))
 
 
 def as_of_lookup(facts: DataFrame, fact_key: str, fact_lsn: str, dims: DataFrame, dim_value: Column,

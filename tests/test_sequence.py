@@ -36,3 +36,18 @@ def test_consecutive_numbers_have_no_gaps(spark):
         rows = sorted((r["o"], r["n"]) for r in got.where(F.col("g") == g).collect())
         assert [n for _, n in rows] == list(range(1, len(rows) + 1))
         assert [o for o, _ in rows] == sorted(o for o, _ in rows)
+
+
+def test_previous_and_next_in_order_across_blocks(spark):
+    from rowtide.operators.sequence import next_in_order, previous_in_order
+    # Made-up events: one hot key spanning many blocks, ties on lsn broken by offset, null values.
+    data = [("hot", l, o, None if o % 5 == 0 else o * 3) for o, l in enumerate(range(0, 400, 3))]
+    data += [("hot", 30, 1000, 7), ("cold", 5, 1, 1), ("cold", 5, 0, 2)]
+    df = spark.createDataFrame(data, "k string, lsn long, off long, v long")
+    w = Window.partitionBy("k").orderBy("lsn", "off")
+    prev = previous_in_order(df, ["k"], ["lsn", "off"], F.struct("v"), "p", block=16)
+    want = df.withColumn("p", F.lag(F.struct("v")).over(w))
+    assert sorted(prev.collect(), key=repr) == sorted(want.select(*prev.columns).collect(), key=repr)
+    nxt = next_in_order(df, ["k"], ["lsn", "off"], F.struct("v"), "n", block=16)
+    want = df.withColumn("n", F.lead(F.struct("v")).over(w))
+    assert sorted(nxt.collect(), key=repr) == sorted(want.select(*nxt.columns).collect(), key=repr)
