@@ -72,7 +72,7 @@ def value_changes(decoded: DataFrame, value: str) -> DataFrame:
 
 
 def as_of_lookup(facts: DataFrame, fact_key: str, fact_lsn: str, dims: DataFrame, dim_value: Column,
-                 out: str) -> DataFrame:
+                 out: str, block: int = 1 << 20) -> DataFrame:
     """Attach to each fact the state of the dimension row it references at its ``lsn``.
 
     ``dims`` are keyed events (``row_key``, ``lsn``, ``offset``, ``op``); the
@@ -91,9 +91,21 @@ def as_of_lookup(facts: DataFrame, fact_key: str, fact_lsn: str, dims: DataFrame
                          F.lit(None).cast("long").alias("_off"),
                          F.lit(None).cast(d.schema["_state"].dataType).alias("_state"),
                          F.struct(*[F.col(c) for c in facts.columns]).alias("_fact"))
-    w = (Window.partitionBy("_k").orderBy("_lsn", "_kind", "_off")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (d.unionByName(probe)
-            .withColumn("_cur", F.when(F.col("_k").isNotNull(), F.last("_state", ignorenulls=True).over(w)))
-            .where(F.col("_kind") == 1)
-            .select("_fact.*", F.col("_cur").getField("v").alias(out)))
+    # Cut each key's sequence into lsn blocks, so a hot key is scanned in
+    # many tasks; a per-block summary carries the last state across blocks.
+    rows = d.unionByName(probe).where(F.col("_k").isNotNull()).withColumn(
+        "_block", F.floor(F.col("_lsn") / F.lit(block)))
+    is_dim = F.col("_kind") == 0
+    per_block = rows.groupBy("_k", "_block").agg(
+        F.max_by(F.when(is_dim, F.col("_state")), F.when(is_dim, F.struct("_lsn", "_off"))).alias("_blast"))
+    earlier = Window.partitionBy("_k").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select("_k", "_block", F.last("_blast", ignorenulls=True).over(earlier).alias("_carry"))
+    within = (Window.partitionBy("_k", "_block").orderBy("_lsn", "_kind", "_off")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (rows.withColumn("_in", F.last("_state", ignorenulls=True).over(within))
+             .where(F.col("_kind") == 1)
+             .join(carry, ["_k", "_block"], "left")
+             .select("_fact.*", F.coalesce("_in", "_carry").getField("v").alias(out)))
+    unkeyed = probe.where(F.col("_k").isNull()).select("_fact.*", F.lit(None).cast(
+        d.schema["_state"].dataType["v"].dataType).alias(out))
+    return found.unionByName(unkeyed)
