@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import repetition, secret_scan, simhash
+from rowtide.llm import containment, packing, repetition, secret_scan, simhash
 from rowtide.sources.tables import read_table
 
 
@@ -29,3 +31,15 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash fingerprint in hexadecimal and its group of near copies."""
     groups = simhash.near_duplicates(read_table(spark, root, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents contain which items of the benchmark, so that they can be kept out of training."""
+    return containment.find_templates(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The pieces of all documents in training sequences of 2048 tokens, with a checksum of each piece's token ids."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.pack(read_table(spark, root, "documents"), ranks).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rowtide.llm.text import map_texts, mix, utf8, word_hashes, words
+from rowtide.llm.text import filter_texts, map_texts, mix, utf8, word_hashes, words
 
 #: A repeat has this many words at least; shorter ones are common in ordinary text.
 MIN_REPEAT_WORDS = 10
@@ -117,6 +117,17 @@ def text_statistics(column: pa.Array) -> dict[str, np.ndarray]:
             "n_covered_words": total(_covered(longest, MIN_REPEAT_WORDS), found.first), "longest_repeat": most}
 
 
+def verdicts(s: dict[str, np.ndarray], max_covered: float, max_longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which texts fail the limits on length and repeated threes, and which pass all rules."""
+    failed = (s["n_words"] < MIN_WORDS) | (100 * s["n_repeat_words"] > MAX_REPEATED_TRIGRAM_PERCENT * s["n_words"])
+    return failed, ~failed & (s["n_covered_words"] <= max_covered * s["n_words"]) & (s["longest_repeat"] <= max_longest)
+
+
+def passing(df: DataFrame, text: str = "text", max_covered: float = MAX_COVERED, max_longest: int = MAX_LONGEST_WORDS) -> DataFrame:
+    """The rows of ``df`` whose text passes all rules."""
+    return filter_texts(df, text, lambda column: verdicts(text_statistics(column), max_covered, max_longest)[1])
+
+
 def repetition_rules(df: DataFrame, id: str = "doc_id", text: str = "text", max_covered: float = MAX_COVERED,
                      max_longest: int = MAX_LONGEST_WORDS) -> DataFrame:
     """Word counts of every text and whether it is kept.
@@ -134,8 +145,7 @@ def repetition_rules(df: DataFrame, id: str = "doc_id", text: str = "text", max_
 
     def judged(batch: pa.RecordBatch) -> pa.RecordBatch:
         s = text_statistics(batch.column(1))
-        failed = (s["n_words"] < MIN_WORDS) | (100 * s["n_repeat_words"] > MAX_REPEATED_TRIGRAM_PERCENT * s["n_words"])
-        kept = ~failed & (s["n_covered_words"] <= max_covered * s["n_words"]) & (s["longest_repeat"] <= max_longest)
+        failed, kept = verdicts(s, max_covered, max_longest)
         return pa.record_batch([batch.column(0), *[pa.array(s[c]) for c in columns], pa.array(failed), pa.array(kept)],
                                names=["id", *columns, "base_failed", "kept"])
 

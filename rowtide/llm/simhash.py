@@ -196,3 +196,12 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", shing
     groups = (distinct.join(connected_components(links), "node", "left")
               .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
     return prints.join(groups, "fingerprint").select(F.col("id").alias(id), "fingerprint", "component_id")
+
+
+def one_per_group(df: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS,
+                  distance: int = MAX_DISTANCE) -> DataFrame:
+    """``df`` with one document of each group of near copies, the one with the smallest id; rows without id stay."""
+    groups = near_duplicates(df, id, text, shingle, distance)
+    first = groups.where(F.col(id) == F.col("component_id")).select(F.col(id).alias("_first")).distinct()
+    named = df.join(first, df[id] == first["_first"], "left_semi").dropDuplicates([id])
+    return named.unionByName(df.where(df[id].isNull()))

@@ -138,3 +138,14 @@ def map_texts(df: DataFrame, text: str, function: Callable[[pa.RecordBatch], pa.
                     yield out
 
     return df.mapInArrow(run, schema)
+
+
+def filter_texts(df: DataFrame, text: str, keep: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows of ``df`` for which ``keep``, given a slice's text column, is true; all columns stay as they are."""
+    at = df.columns.index(text)
+    numbered = df.toDF(*[f"column{i}" for i in range(len(df.columns))])
+
+    def kept(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pa.array(keep(batch.column(at))))
+
+    return map_texts(numbered, f"column{at}", kept, numbered.schema).toDF(*df.columns)
