@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import containment, packing, repetition, secret_scan, simhash
+from rowtide.llm import containment, packing, repetition, secret_scan, simhash, substring_dedup
 from rowtide.sources.tables import read_table
 
 
@@ -43,3 +43,9 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packing.pack(read_table(spark, root, "documents"), ranks).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """How many words every document loses to earlier ones, and a digest of what it keeps."""
+    return substring_dedup.remove_repeats(read_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

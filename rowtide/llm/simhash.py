@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from rowtide.llm.components import connected_components, spanning_links
-from rowtide.llm.text import LOWER, WHITE_SPACE, map_texts, utf8, words
+from rowtide.llm.text import LOWER, WHITE_SPACE, map_texts, utf8, whole_groups, words
 from rowtide.session import materialize
 
 SHINGLE_WORDS = 4
@@ -130,28 +130,14 @@ def close_pairs(fingerprints: DataFrame, distance: int = MAX_DISTANCE, block: in
     met = dealt.repartition("group").sortWithinPartitions("group")
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group, node, bits in _whole_groups(batches):
+        for batch in whole_groups(batches):
+            group, node, bits = (c.to_numpy() for c in batch.columns)
             a, b = _close_in_groups(group, bits.view(np.uint64), distance)
             yield pa.record_batch([node[a], node[b]], names=["a", "b"])
 
     return met.mapInArrow(linked, "a long, b long").distinct()
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """The columns of sorted batches, cut so that no group of the first column is split."""
-    rest = None
-    for batch in batches:
-        now = [c.to_numpy() for c in batch.columns]
-        if rest is not None:
-            now = [np.concatenate(x) for x in zip(rest, now)]
-        cut = int(np.searchsorted(now[0], now[0][-1])) if len(now[0]) else 0
-        if cut:
-            yield [c[:cut] for c in now]
-        rest = [c[cut:] for c in now]
-    if rest is not None and len(rest[0]):
-        yield rest
-
-
 def _close_in_groups(group: np.ndarray, bits: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Indices of links that connect all close fingerprints of each group (sorted)."""
     pairs = np.uint64(_PAIRS)

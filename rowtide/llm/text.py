@@ -91,7 +91,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return made[0], made[1]
 
 
-def _range_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def range_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of codes[start:end] for every range, the same wherever the range lies."""
     powers, inverse = _powers(1 << max(21, int(len(codes)).bit_length()))
     sums = np.zeros(len(codes) + 1, np.uint64)
@@ -101,7 +101,7 @@ def _range_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.n
 
 def word_hashes(data: np.ndarray, found: Words) -> np.ndarray:
     """A 64-bit hash of each word; different words share one with a chance of about 2^-64."""
-    return _range_hashes(_BYTE_CODES[data], found.start, found.end)
+    return range_hashes(_BYTE_CODES[data], found.start, found.end)
 
 
 def shingle_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +114,7 @@ def shingle_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np
     begins = np.concatenate([[0], np.cumsum(runs)])
     start = np.arange(begins[-1]) + np.repeat(first[:-1] - begins[:-1], runs)
     end = np.minimum(start + size, np.repeat(first[1:], runs))
-    return _range_hashes(hashes, start, end), begins
+    return range_hashes(hashes, start, end), begins
 
 
 def slices(batch: pa.RecordBatch, text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -149,3 +149,20 @@ def filter_texts(df: DataFrame, text: str, keep: Callable[[pa.Array], np.ndarray
         return batch.filter(pa.array(keep(batch.column(at))))
 
     return map_texts(numbered, f"column{at}", kept, numbered.schema).toDF(*df.columns)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by an integer first column so that no value of it is split."""
+    rest = None
+    for batch in batches:
+        if rest is not None and rest.num_rows:
+            batch = pa.concat_batches([rest, batch])
+        if not batch.num_rows:
+            continue
+        key = batch.column(0).to_numpy()
+        cut = int(np.searchsorted(key, key[-1]))
+        if cut:
+            yield batch.slice(0, cut)
+        rest = batch.slice(cut)
+    if rest is not None and rest.num_rows:
+        yield rest
