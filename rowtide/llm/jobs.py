@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import containment, packing, repetition, secret_scan, simhash, substring_dedup
+from rowtide.llm import (containment, language_id, license_scan, packing, quality_model, repetition, secret_scan, simhash,
+                         substring_dedup, toxicity)
+from rowtide.llm.samples import bucket
 from rowtide.sources.tables import read_table
 
 
@@ -49,3 +51,32 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """How many words every document loses to earlier ones, and a digest of what it keeps."""
     return substring_dedup.remove_repeats(read_table(spark, root, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents name or contain which licenses."""
+    return license_scan.scan_licenses(read_table(spark, root, "documents"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document by a model that has not seen a quarter of them, which tell how good it is."""
+    docs = read_table(spark, root, "documents")
+    found = language_id.identify(docs, language_id.train(docs, bucket("doc_id", 4) != 2))
+    return found.select("doc_id", (bucket("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def _scored(found: DataFrame, threshold: float) -> DataFrame:
+    return found.select("doc_id", (bucket("doc_id", 5) == 0).alias("held_out"), "score",
+                        (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document by a model that has not seen the labels of a fifth of them."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    return _scored(quality_model.score(docs, quality_model.train(docs, labels, bucket("doc_id", 5) != 0)), 0.3)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document by a model that has not seen the labels of a fifth of them."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    return _scored(toxicity.score(docs, toxicity.train(docs, labels, bucket("doc_id", 5) != 0)), 0.5)
