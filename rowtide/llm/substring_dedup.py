@@ -127,6 +127,7 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS, shard: int
     found = map_texts(documents, "text", cut, f"{_SPANS}, anchor long, content long")
     shared = (found.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
               .where("first < last").select("anchor"))
+    shared = materialize(shared, spark, "shared-anchors")  # a join can't split a frequent anchor beside its aggregate
     found = materialize(found.join(shared, "anchor"), spark, "shared-passages")
 
     # All of a passage's windows start in the first document that has the whole passage.
