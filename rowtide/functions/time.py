@@ -29,7 +29,7 @@ def wall_micros(ts, zone: str = LAKE_ZONE) -> Column:
 
 
 def _ntz_from_micros(micros: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", micros, F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", micros, F.expr("timestamp_ntz'1970-01-01 00:00:00'"))
 
 
 def local_time(ts, zone: str = LAKE_ZONE) -> Column:
@@ -48,11 +48,6 @@ def local_hour(ts, zone: str = LAKE_ZONE) -> Column:
     return _ntz_from_micros(m - F.pmod(m, F.lit(_HOUR_US)))
 
 
-def millis_to_instant(ms) -> Column:
-    """Epoch milliseconds as a TIMESTAMP instant."""
-    return F.timestamp_millis(_c(ms))
-
-
 def utc_date_of_millis(ms) -> Column:
     """UTC calendar date of epoch milliseconds."""
     return F.date_from_unix_date(F.floor(_c(ms) / F.lit(86_400_000)).cast("int"))

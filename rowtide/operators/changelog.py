@@ -17,20 +17,18 @@ from rowtide.sources.registry import SchemaRegistry
 RECORD_ID = ["topic", "partition", "offset"]
 
 
+#: Session setting: how many tasks decode a batch input; unset, as many as read it.
+DECODE_TASKS = "spark.rowtide.decodeTasks"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input that has fewer partitions than the cluster.
+    """Deal a batch input over the tasks that ``DECODE_TASKS`` asks for; streams stay as they are.
 
     A single large file or row group reads as one partition, which would put
-    all Python decoding on one core.  Inputs that already have enough
-    partitions (the usual case at scale) are left alone, so no shuffle is
-    added there; streams are left alone too.
+    all Python decoding on one core.
     """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    tasks = None if df.isStreaming else df.sparkSession.conf.get(DECODE_TASKS, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def changelog_scan(records: DataFrame, topics) -> DataFrame:

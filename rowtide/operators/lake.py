@@ -8,6 +8,8 @@ A lake table is an append-only history of post-change rows with
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,33 +61,30 @@ def by_recency(files: DataFrame, materialize=None) -> DataFrame:
     return ranked.select("path", "modificationTime", F.col("rank").cast("long").alias("rank"))
 
 
-def latest_nonempty_file(spark: SparkSession, path: str, schema=None, first_batch: int = 4) -> DataFrame:
-    """Rows of the newest readable file with rows under ``path``; empty if none.
+def newest_file_with_rows(spark: SparkSession, path: str, schema, first_batch: int = 4) -> str | None:
+    """The newest readable file with rows under ``path``, as a path to read; None if there is none.
 
-    Files are tried newest first in growing batches, reading only Parquet
-    footers (row counts) until a batch holds a file with rows; corrupt files
-    drop out.  Only that file's rows are then read.
+    Files are tried newest first in growing batches until a batch holds a file
+    with rows; corrupt files drop out.  Only row counts are read.
     """
     files = list_files(spark, path).where(F.col("length") > 0).orderBy(F.desc("modificationTime"), "path")
-    reader = spark.read.option("ignoreCorruptFiles", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
+    reader = spark.read.schema(schema).option("ignoreCorruptFiles", "true")
     seen, batch = 0, first_batch
-    while True:
-        chunk = [r["path"] for r in files.offset(seen).limit(batch).collect()]
-        if not chunk:
-            break
-        counts = (reader.parquet(*chunk).select("_metadata.file_path").groupBy("file_path").count()
-                  .where(F.col("count") > 0).collect())
-        if counts:
-            with_rows = {r["file_path"] for r in counts}
-            best = next((p for p in chunk if p in with_rows), None) or sorted(with_rows)[0]
-            return reader.parquet(best)
+    while chunk := [unquote(r["path"]) for r in files.offset(seen).limit(batch).collect()]:
+        counts = reader.parquet(*chunk).select("_metadata.file_path").distinct().collect()
+        with_rows = {unquote(r["file_path"]).replace("file:///", "file:/") for r in counts}
+        for file in chunk:
+            if file.replace("file:///", "file:/") in with_rows:
+                return file
         seen += len(chunk)
         batch *= 2
-    if schema is None:
-        return spark.createDataFrame([], "id bigint")
-    return spark.createDataFrame([], schema)
+    return None
+
+
+def latest_nonempty_file(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Rows of the newest readable file with rows under ``path``; empty, in the table's ``schema``, if none."""
+    file = newest_file_with_rows(spark, path, schema)
+    return spark.createDataFrame([], schema) if file is None else spark.read.schema(schema).parquet(file)
 
 
 def preview(lake: DataFrame, n: int = 5) -> DataFrame:
@@ -117,12 +116,12 @@ def latest_per_id(lake: DataFrame) -> DataFrame:
     """Best rebuild of current rows from a lake history alone.
 
     The history keeps no log position or op, so the latest row per id by
-    ``ingestion_ts`` stands for the current one; rows of one micro-batch tie
-    and any of them may win, and deleted keys cannot be removed because a
+    ``ingestion_ts`` stands for the current one; among rows of one micro-batch
+    the greatest in column order wins, so reruns agree, and deleted keys cannot be removed because a
     delete lands as an all-null row.
     """
     cols = [c for c in lake.columns if c not in ("id", "ingestion_ts")]
-    last = F.max_by(F.struct(*cols, "ingestion_ts"), "ingestion_ts")
+    last = F.max_by(F.struct(*cols, "ingestion_ts"), F.struct("ingestion_ts", *cols))
     return lake.where(F.col("id").isNotNull()).groupBy("id").agg(last.alias("_l")).select("id", "_l.*")
 
 

@@ -9,9 +9,11 @@ the running value across block boundaries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide import session
+
 DEFAULT_BLOCK = 1 << 20
 
 
@@ -82,17 +84,28 @@ def consecutive_numbers(df: DataFrame, order, out: str, group=(), start=0, mater
             .drop("_pid", "_pos", "_p0", "_base"))
 
 
-def previous_in_order(df: DataFrame, group, order, value: Column, out: str,
-                      block: int = DEFAULT_BLOCK) -> DataFrame:
+def range_blocks(df: DataFrame, keys, out: str = "_block", partitions: int | None = None) -> DataFrame:
+    """Sort rows by ``keys`` over the tasks and add the task's number as ``out``.
+
+    Tasks get about as many rows each, however the keys are distributed, so a
+    key with very many rows spans several blocks.  The result is written once,
+    because range boundaries come from a sample and must not change later.
+    """
+    keys = [F.col(k) for k in keys]
+    placed = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    return session.materialize(placed.withColumn(out, F.spark_partition_id()), df.sparkSession, "range-blocks")
+
+
+def previous_in_order(df: DataFrame, group, order, value: Column, out: str, partitions: int | None = None) -> DataFrame:
     """Add ``out`` = ``value`` of the previous row in ``order`` within ``group``.
 
-    ``order`` is a list of columns, the first numeric; blocks are cut on it,
-    so a group with very many rows (a hot key) is scanned in many tasks.
+    A group with very many rows (a hot key) is scanned in several blocks (see
+    ``range_blocks``); one row for each block and group carries the value on.
     ``out`` is null for a group's first row; wrap ``value`` in a struct to
     tell a null value from no previous row.
     """
     group, order = list(group), list(order)
-    b = df.withColumn("_v", value).withColumn("_block", F.floor(F.col(order[0]) / F.lit(block)))
+    b = range_blocks(df.withColumn("_v", value), [*group, *order], partitions=partitions)
     per_block = b.groupBy(*group, "_block").agg(F.max_by("_v", F.struct(*order)).alias("_blast"))
     carry = per_block.select(*group, "_block",
                              F.lag("_blast").over(Window.partitionBy(*group).orderBy("_block")).alias("_carry"))
@@ -104,10 +117,10 @@ def previous_in_order(df: DataFrame, group, order, value: Column, out: str,
             .drop("_v", "_block", "_inner", "_carry", "_first"))
 
 
-def next_in_order(df: DataFrame, group, order, value: Column, out: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+def next_in_order(df: DataFrame, group, order, value: Column, out: str, partitions: int | None = None) -> DataFrame:
     """Add ``out`` = ``value`` of the next row in ``order`` within ``group`` (see previous_in_order)."""
     neg = [f"_neg{i}" for i in range(len(order))]
     flipped = df
     for n, c in zip(neg, order):
         flipped = flipped.withColumn(n, -F.col(c))
-    return previous_in_order(flipped, group, neg, value, out, block).drop(*neg)
+    return previous_in_order(flipped, group, neg, value, out, partitions).drop(*neg)

@@ -5,7 +5,8 @@ by the larger record offset), never by broker offset or timestamp.  Picking
 the last event per key is an aggregation with ``max_by``, which combines
 map-side, so a key that holds a large share of all changes costs one partial
 row per task rather than one huge group.  Comparing an event with the key's
-previous or next one uses block-wise scans on ``lsn`` for the same reason.
+previous or next one scans blocks of a range partitioning, which also cuts
+through the events of a single key.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.operators.changelog import distinct_records, event_key, good
-from rowtide.operators.sequence import next_in_order, previous_in_order
+from rowtide.operators.sequence import next_in_order, previous_in_order, range_blocks
 
 
 def keyed_events(decoded: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def current_state(decoded: DataFrame, before_ms: int | None = None) -> DataFrame
     With ``before_ms``, only events committed (``ts_ms``) before that epoch
     millisecond count: the table as it stood at that instant.
     """
-    events = keyed_events(decoded)
+    events = good(decoded).withColumn("row_key", event_key())  # copies of the last event don't change it
     if before_ms is not None:
         events = events.where(F.col("ts_ms") < F.lit(before_ms))
     last = last_per_key(events.select("row_key", "lsn", "offset", "op", "after"))
@@ -72,7 +73,7 @@ def value_changes(decoded: DataFrame, value: str) -> DataFrame:
 
 
 def as_of_lookup(facts: DataFrame, fact_key: str, fact_lsn: str, dims: DataFrame, dim_value: Column,
-                 out: str, block: int = 1 << 20) -> DataFrame:
+                 out: str, partitions: int | None = None) -> DataFrame:
     """Attach to each fact the state of the dimension row it references at its ``lsn``.
 
     ``dims`` are keyed events (``row_key``, ``lsn``, ``offset``, ``op``); the
@@ -91,10 +92,10 @@ def as_of_lookup(facts: DataFrame, fact_key: str, fact_lsn: str, dims: DataFrame
                          F.lit(None).cast("long").alias("_off"),
                          F.lit(None).cast(d.schema["_state"].dataType).alias("_state"),
                          F.struct(*[F.col(c) for c in facts.columns]).alias("_fact"))
-    # Cut each key's sequence into lsn blocks, so a hot key is scanned in
-    # many tasks; a per-block summary carries the last state across blocks.
-    rows = d.unionByName(probe).where(F.col("_k").isNotNull()).withColumn(
-        "_block", F.floor(F.col("_lsn") / F.lit(block)))
+    # A hot key's sequence spans several blocks; one row for each block and
+    # key carries the last state on.
+    rows = range_blocks(d.unionByName(probe).where(F.col("_k").isNotNull()), ["_k", "_lsn", "_kind", "_off"],
+                        partitions=partitions)
     is_dim = F.col("_kind") == 0
     per_block = rows.groupBy("_k", "_block").agg(
         F.max_by(F.when(is_dim, F.col("_state")), F.when(is_dim, F.struct("_lsn", "_off"))).alias("_blast"))

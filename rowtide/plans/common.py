@@ -32,5 +32,5 @@ def records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, CHANGES)
 
 
-def registry(spark: SparkSession, root: str) -> SchemaRegistry:
-    return SchemaRegistry.from_dataframe(read_table(spark, root, SCHEMAS))
+def registry(spark: SparkSession, root: str, topics=None) -> SchemaRegistry:
+    return SchemaRegistry.from_dataframe(read_table(spark, root, SCHEMAS), topics)

@@ -87,16 +87,18 @@ def lake_table_sizes(spark: SparkSession, root: str) -> DataFrame:
     return lake.table_sizes(read_table(spark, root, "lake_listing"), LAKE_BUCKET + "output/")
 
 
-def latest_nonempty_file(spark: SparkSession, table_path: str) -> DataFrame:
+def latest_nonempty_file(spark: SparkSession, table_path: str, schema) -> DataFrame:
     """Rows of the newest readable, non-empty file of the lake table at ``table_path``."""
-    return lake.latest_nonempty_file(spark, table_path)
+    return lake.latest_nonempty_file(spark, table_path, schema)
 
 
-def lake_retrieval_preview(spark: SparkSession, table_path: str, n: int = 5) -> DataFrame:
+def lake_retrieval_preview(spark: SparkSession, table_path: str, schema, n: int = 5) -> DataFrame:
     """List a lake table's files newest first; first ``n`` rows of the newest non-empty one."""
-    rows = lake.latest_nonempty_file(spark, table_path)
-    with_pos = rows.select("*", F.col("_metadata.row_index").alias("_row"))
-    return with_pos.orderBy("_row").limit(n).drop("_row")
+    file = lake.newest_file_with_rows(spark, table_path, schema)
+    if file is None:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(file)
+    return rows.withColumn("_row", F.col("_metadata.row_index")).orderBy("_row").limit(n).drop("_row")
 
 
 # Reference SQL (DuckDB) of the results above, over the tables as views.

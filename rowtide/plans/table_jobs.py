@@ -72,31 +72,53 @@ def load_signups(spark: SparkSession, customers_path: str, signups: DataFrame, r
     Numbers every row first (a serial id is used up even by a rejected or
     skipped row), rejects rows breaking the column types (written to
     ``rejects_path`` with a reason), skips emails that exist or were inserted
-    by an earlier row, and appends the rest.  Batches already loaded, as
-    recorded beside the table, are not loaded again.  Returns the inserted
-    rows.
+    by an earlier row, and appends the rest.  Returns the inserted rows.
+
+    What becomes of each line is first written beside the table, in one step.
+    Lines found there are not loaded again, their ids are never given again,
+    and rows that a broken-off load has not appended yet are appended first.
     """
     loads_path = f"{customers_path}_loads"
-    try:
-        done = spark.read.parquet(loads_path)
-        signups = signups.join(done, "batch_id", "left_anti")
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e):
-            raise
     target = spark.read.parquet(customers_path)
     start = tables.next_serial(target)
+    if _exists(spark, loads_path):
+        loads = spark.read.parquet(loads_path)
+        _append_missing(spark, loads, customers_path, rejects_path)
+        target = spark.read.parquet(customers_path)
+        start = max(tables.next_serial(target), tables.next_serial(loads))
+        signups = signups.join(loads.select("batch_id", "line"), ["batch_id", "line"], "left_anti")
     numbered = tables.serial_ids(signups, INSERT_ORDER, start,
                                  materialize=lambda df: materialize(df, spark, "signup_serials"))
     checked = tables.conform_types(numbered, CUSTOMER_LIMITS)
-    checked.where(~F.col("accepted")).select("id", "batch_id", "line", "name", "email", "reason") \
-        .write.mode("append").parquet(rejects_path)
     accepted = checked.where(F.col("accepted")).select("id", "batch_id", "line", "name", "email")
     # Identical resubmitted rows tie on (batch_id, line); the lower id is the first.
-    inserted = tables.insert_if_absent(target, accepted, "email", [*INSERT_ORDER, "id"]).select("id", "name", "email")
-    staged = materialize(inserted, spark, "signup_inserted")
-    staged.write.mode("append").parquet(customers_path)
-    signups.select("batch_id").distinct().write.mode("append").parquet(loads_path)
-    return staged
+    inserted = tables.insert_if_absent(target, accepted, "email", [*INSERT_ORDER, "id"]).select("id", F.lit(True).alias("inserted"))
+    decided = materialize(checked.select("id", "batch_id", "line", "name", "email", "reason", "accepted")
+                          .join(inserted, "id", "left").fillna(False, ["inserted"]), spark, "signup_decisions")
+    decided.write.mode("append").parquet(loads_path)
+    _append_missing(spark, decided, customers_path, rejects_path)
+    return decided.where("inserted").select("id", "name", "email")
+
+
+def _append_missing(spark: SparkSession, decided: DataFrame, customers_path: str, rejects_path: str) -> None:
+    """Append the inserted and the rejected rows of loads to their tables, but for those already there."""
+    rejected = decided.where(~F.col("accepted")).select("id", "batch_id", "line", "name", "email", "reason")
+    for rows, path in ((decided.where("inserted").select("id", "name", "email"), customers_path), (rejected, rejects_path)):
+        if _exists(spark, path):
+            rows = rows.join(spark.read.parquet(path).select("id"), "id", "left_anti")
+        materialize(rows, spark, "signup_rows").write.mode("append").parquet(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at ``path``; an error if a first write broke off half-way."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return False
+    if fs.getFileStatus(folder).isDirectory() and not fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+        raise RuntimeError(f"{path} was not written to its end; remove it and run again")
+    return True
 
 
 def customer_signup_load(spark: SparkSession, root: str) -> DataFrame:
@@ -111,10 +133,7 @@ def customer_signup_load(spark: SparkSession, root: str) -> DataFrame:
 
 def create_if_absent(spark: SparkSession, path: str, initial: DataFrame) -> bool:
     """Create a table at ``path`` from ``initial`` unless it exists."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
+    if _exists(spark, path):
         return False
     initial.write.parquet(path)
     return True

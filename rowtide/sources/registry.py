@@ -14,9 +14,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A registry larger than this is not metadata any more; refuse to collect it.
-MAX_REGISTRY_ROWS = 100_000
-
 
 def value_subject(topic: str) -> str:
     return f"{topic}-value"
@@ -45,14 +42,14 @@ class SchemaRegistry:
         return reg
 
     @classmethod
-    def from_dataframe(cls, df: DataFrame) -> "SchemaRegistry":
+    def from_dataframe(cls, df: DataFrame, topics=None) -> "SchemaRegistry":
+        """The schemas of ``topics``, or all of them."""
         rows = (df.select("subject", "version", "schema_id", "schema")
                 .where(F.col("subject").isNotNull() & F.col("version").isNotNull())
-                .dropDuplicates(["subject", "version"])
-                .limit(MAX_REGISTRY_ROWS + 1).collect())
-        if len(rows) > MAX_REGISTRY_ROWS:
-            raise ValueError("schema registry table is too large to be metadata")
-        return cls.from_rows(rows)
+                .dropDuplicates(["subject", "version"]))
+        if topics is not None:
+            rows = rows.where(F.col("subject").isin([s for t in topics for s in (key_subject(t), value_subject(t))]))
+        return cls.from_rows(rows.collect())
 
     def versions(self, subject: str) -> dict:
         """schema_id -> schema text for every version of ``subject``."""
