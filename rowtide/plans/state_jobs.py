@@ -48,6 +48,11 @@ def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     return state.validity_history(_decoded(spark, root, "customers"))
 
 
+def orders_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Validity-interval history of orders, one row per version."""
+    return state.validity_history(_decoded(spark, root, "orders"))
+
+
 def price_history(spark: SparkSession, root: str) -> DataFrame:
     """Every price change of every product with the price it replaced."""
     return state.value_changes(_decoded(spark, root, "products"), "price")
