@@ -63,12 +63,12 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(RECORD_ID)
 
 
-def decode_topics(records: DataFrame, registry: SchemaRegistry, topics=None) -> DataFrame:
-    """Decode envelope metadata of every record (all topics at once)."""
+def decode_topics(records: DataFrame, registry: SchemaRegistry, topics=None, as_json: bool = False) -> DataFrame:
+    """Decode envelope metadata of every record (all topics at once), and whole records as JSON if asked."""
     if topics is not None:
         records = changelog_scan(records, topics)
     return decode_changes(spread(records.select("topic", "key", "value", "partition", "offset", "timestamp")),
-                          registry)
+                          registry, as_json=as_json)
 
 
 def decode_topic(records: DataFrame, registry: SchemaRegistry, topic: str, columns=None,

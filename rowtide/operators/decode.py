@@ -16,6 +16,7 @@ should select just what they need before decoding.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,6 +39,9 @@ META_FIELDS = [
     T.StructField("after_id", T.LongType(), True),
 ]
 
+# Columns added with ``as_json``.
+JSON_FIELDS = [T.StructField("key_json", T.StringType(), True), T.StructField("value_json", T.StringType(), True)]
+
 STATUS_OK, STATUS_TOMBSTONE, STATUS_CORRUPT = "ok", "tombstone", "corrupt"
 # Reasons for a corrupt value, in the order they are checked.
 REASON_SHORT, REASON_MAGIC, REASON_UNKNOWN, REASON_UNDECODABLE = "short", "magic", "unknown_schema", "undecodable"
@@ -118,7 +122,14 @@ def _header_id(buf):
     return int.from_bytes(buf[1:5], "big", signed=True)
 
 
+def _to_json(record):
+    """A decoded record as JSON: nulls kept, bytes as hex, decimals as exact text."""
+    return None if record is None else json.dumps(
+        record, ensure_ascii=False, default=lambda v: v.hex() if isinstance(v, bytes) else str(v))
+
+
 def _decode_key(codec, key):
+    """The key's record, or None when it does not decode."""
     if key is None or len(key) < 5 or key[0] != 0:
         return None
     reader = codec.key_reader(_header_id(key))
@@ -128,8 +139,7 @@ def _decode_key(codec, key):
         rec = decode_exact(reader, memoryview(key)[5:])
     except AvroError:
         return None
-    v = rec.get("id") if isinstance(rec, dict) else None
-    return v if isinstance(v, int) else None
+    return rec if isinstance(rec, dict) else None
 
 
 def _decode_value(codec, value):
@@ -162,7 +172,7 @@ def _get_id(rec):
 
 
 def decode_changes(records: DataFrame, registry: SchemaRegistry, topic: str | None = None,
-                   rows: bool = False, keep_binary: bool = True) -> DataFrame:
+                   rows: bool = False, keep_binary: bool = True, as_json: bool = False) -> DataFrame:
     """Append decoded envelope columns to change records.
 
     ``records`` needs ``topic``, ``key`` and ``value``; every other column is
@@ -177,7 +187,9 @@ def decode_changes(records: DataFrame, registry: SchemaRegistry, topic: str | No
     ``after`` structs in the topic's latest value schema; fields the writer
     schema lacks take their defaults.  A corrupt value gives null structs.
     With ``keep_binary=False`` the ``key`` and ``value`` bytes are not passed
-    back, which saves moving them through Arrow twice.
+    back, which saves moving them through Arrow twice.  ``as_json=True`` adds
+    ``key_json`` and ``value_json``: the whole key and envelope, as the schema
+    they were written with has them, or null where they do not decode.
     """
     if rows and topic is None:
         raise ValueError("rows=True needs a single topic")
@@ -193,6 +205,8 @@ def decode_changes(records: DataFrame, registry: SchemaRegistry, topic: str | No
         rstruct = row_struct(registry, topic)
         fields += [T.StructField("before", rstruct, True), T.StructField("after", rstruct, True)]
     out_schema = T.StructType(fields)
+    if as_json:
+        out_schema = T.StructType(out_schema.fields + JSON_FIELDS)
     arrow_schema = to_arrow_schema(out_schema)
     n_in = len(passed)
 
@@ -204,34 +218,40 @@ def decode_changes(records: DataFrame, registry: SchemaRegistry, topic: str | No
             kcol = batch.column(names.index("key")).to_pylist()
             vcol = batch.column(names.index("value")).to_pylist()
             cols = [[] for _ in META_FIELDS]
-            befores, afters = [], []
+            befores, afters, texts = [], [], ([], [])
             for t, k, v in zip(tcol, kcol, vcol):
                 codec = codecs.get(t)
                 if codec is None:
                     spec = plan.get(t, {"value": {}, "key": {}, "latest": None})
                     codec = codecs[t] = _TopicCodec(spec, latest_text if t == topic else None)
                 sid, status, reason, env = _decode_value(codec, v)
+                key = _decode_key(codec, k)
                 if env is not None:
                     src = env.get("source")
                     before, after = env.get("before"), env.get("after")
                     lsn = src.get("lsn") if isinstance(src, dict) else None
-                    vals = (_decode_key(codec, k), sid, status, reason, env.get("op"), lsn,
+                    vals = (_get_id(key), sid, status, reason, env.get("op"), lsn,
                             env.get("ts_ms"), _get_id(before), _get_id(after))
                 else:
                     before = after = None
-                    vals = (_decode_key(codec, k), sid, status, reason, None, None, None, None, None)
+                    vals = (_get_id(key), sid, status, reason, None, None, None, None, None)
                 for c, x in zip(cols, vals):
                     c.append(x)
                 if rows:
                     proj = codec.project
                     befores.append(proj(before) if proj and before is not None else None)
                     afters.append(proj(after) if proj and after is not None else None)
+                if as_json:
+                    texts[0].append(_to_json(key))
+                    texts[1].append(_to_json(env))
             arrays = [batch.column(i).cast(arrow_schema.field(j).type) for j, i in enumerate(passed)]
             for j, c in enumerate(cols):
                 arrays.append(pa.array(c, type=arrow_schema.field(n_in + j).type))
             if rows:
                 arrays.append(pa.array(befores, type=arrow_schema.field(len(arrays)).type))
                 arrays.append(pa.array(afters, type=arrow_schema.field(len(arrays)).type))
+            if as_json:
+                arrays += [pa.array(t, type=pa.string()) for t in texts]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     return records.mapInArrow(run, out_schema)

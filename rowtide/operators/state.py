@@ -84,8 +84,7 @@ def as_of_lookup(facts: DataFrame, fact_key: str, fact_lsn: str, dims: DataFrame
     a null reference or a key with no earlier event.
     """
     fact_type = facts.schema
-    d = dims.select(F.col("row_key").alias("_k"), F.col("lsn").alias("_lsn"), F.lit(0).alias("_kind"),
-                    F.col("offset").alias("_off"),
+    d = dims.where(F.col("row_key").isNotNull()).select(F.col("row_key").alias("_k"), F.col("lsn").alias("_lsn"), F.lit(0).alias("_kind"), F.col("offset").alias("_off"),
                     F.struct(F.when(F.col("op") != "d", dim_value).alias("v")).alias("_state"))
     d = d.withColumn("_fact", F.lit(None).cast(fact_type))
     probe = facts.select(F.col(fact_key).alias("_k"), F.col(fact_lsn).alias("_lsn"), F.lit(1).alias("_kind"),
@@ -93,8 +92,8 @@ def as_of_lookup(facts: DataFrame, fact_key: str, fact_lsn: str, dims: DataFrame
                          F.lit(None).cast(d.schema["_state"].dataType).alias("_state"),
                          F.struct(*[F.col(c) for c in facts.columns]).alias("_fact"))
     # A hot key's sequence spans several blocks; one row for each block and
-    # key carries the last state on.
-    rows = range_blocks(d.unionByName(probe).where(F.col("_k").isNotNull()), ["_k", "_lsn", "_kind", "_off"],
+    # key carries the last state on.  Null references have no dimension events.
+    rows = range_blocks(d.unionByName(probe), ["_k", "_lsn", "_kind", "_off"],
                         partitions=partitions)
     is_dim = F.col("_kind") == 0
     per_block = rows.groupBy("_k", "_block").agg(
@@ -103,10 +102,7 @@ def as_of_lookup(facts: DataFrame, fact_key: str, fact_lsn: str, dims: DataFrame
     carry = per_block.select("_k", "_block", F.last("_blast", ignorenulls=True).over(earlier).alias("_carry"))
     within = (Window.partitionBy("_k", "_block").orderBy("_lsn", "_kind", "_off")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    found = (rows.withColumn("_in", F.last("_state", ignorenulls=True).over(within))
+    return (rows.withColumn("_in", F.last("_state", ignorenulls=True).over(within))
              .where(F.col("_kind") == 1)
              .join(carry, ["_k", "_block"], "left")
              .select("_fact.*", F.coalesce("_in", "_carry").getField("v").alias(out)))
-    unkeyed = probe.where(F.col("_k").isNull()).select("_fact.*", F.lit(None).cast(
-        d.schema["_state"].dataType["v"].dataType).alias(out))
-    return found.unionByName(unkeyed)

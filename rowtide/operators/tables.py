@@ -8,24 +8,32 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowtide.operators.sequence import consecutive_numbers
 
-# Character limit of the VARCHAR(100) text columns of the source tables.
-TEXT_LIMIT = 100
+def _fitted(value: Column, kind: T.DataType) -> Column:
+    """``value`` as ``kind``, numbers rounded half away from zero; null where it does not fit."""
+    if isinstance(kind, T.VarcharType):
+        return F.when(F.length(value) <= kind.length, value)
+    return (F.round(value) if isinstance(kind, T.IntegralType) else value).try_cast(kind)
 
 
-def conform_types(rows: DataFrame, limits: dict) -> DataFrame:
-    """Check text length limits (in code points); add ``accepted`` and ``reason``.
+def conform_types(rows: DataFrame, types: dict) -> DataFrame:
+    """Apply column types; add ``accepted`` and ``reason``.
 
-    ``limits`` maps column -> maximum length, checked in order; the reason is
-    ``<column>_too_long`` of the first column that breaks its limit.  Nulls
-    are accepted and values are never trimmed.
+    ``types`` maps column -> Spark type, checked in order.  The reason is that
+    of the first column whose value does not fit: ``<column>_too_long`` for
+    text (counted in code points), ``<column>_out_of_range`` for numbers.
+    Nulls are accepted.  Text is never trimmed or changed; a number takes its
+    column's type and is null where it does not fit.
     """
     reason: Column = F.lit(None).cast("string")
-    for col, limit in reversed(list(limits.items())):
-        reason = F.when(F.length(col) > limit, F.lit(f"{col}_too_long")).otherwise(reason)
-    return rows.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    for col, kind in reversed(list(types.items())):
+        fault = "too_long" if isinstance(kind, T.VarcharType) else "out_of_range"
+        reason = F.when(F.col(col).isNotNull() & _fitted(F.col(col), kind).isNull(), f"{col}_{fault}").otherwise(reason)
+    numbers = {c: _fitted(F.col(c), kind) for c, kind in types.items() if not isinstance(kind, T.VarcharType)}
+    return rows.withColumns({"reason": reason, **numbers}).withColumn("accepted", F.col("reason").isNull())
 
 
 def unique_key_check(table: DataFrame, cols, primary: bool = True) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.time import local_instant
+from rowtide.functions.time import local_date, local_instant
 from rowtide.operators import changelog as cl
 from rowtide.operators import state
 from rowtide.plans.common import records, registry, topic
@@ -87,6 +87,29 @@ def order_value_by_customer(spark: SparkSession, root: str) -> DataFrame:
                  F.sum(line).cast("decimal(22,2)").alias("value")))
 
 
+def sales_report(spark: SparkSession, root: str) -> DataFrame:
+    """Placed orders, units and revenue by local month and product, with subtotals.
+
+    Each order counts once, at the price that its product had when the order
+    was committed.  Orders are summed for each month and product first, so the
+    subtotals add up a small table.
+    """
+    orders = (state.keyed_events(_decoded(spark, root, "orders")).where(F.col("op") == "c")
+              .select("lsn", F.trunc(local_date(F.timestamp_millis("ts_ms")), "month").alias("month"),
+                      F.col("after.product_id").alias("product_id"), F.col("after.quantity").alias("quantity")))
+    products = state.keyed_events(_decoded(spark, root, "products"))
+    priced = state.as_of_lookup(orders, "product_id", "lsn", products, F.col("after.price"), "price")
+    sums = (priced.groupBy("month", "product_id")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units"),
+                 F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("price")).alias("revenue")))
+    level = (F.when(F.grouping_id() == 0, "month_product").when(F.grouping_id() == 1, "month")
+             .when(F.grouping_id() == 2, "product").otherwise("total"))
+    return (sums.cube("month", "product_id")
+            .agg(level.alias("level"), F.sum("orders").alias("orders"), F.sum("units").alias("units"),
+                 F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
+            .select("level", "month", "product_id", "orders", "units", "revenue"))
+
+
 def delete_log(spark: SparkSession, root: str) -> DataFrame:
     """Keys, log positions and commit times of deleted rows."""
     from rowtide.plans.common import topics

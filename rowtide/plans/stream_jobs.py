@@ -8,10 +8,14 @@ trigger instead.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators import changelog as cl
+from rowtide.operators.decode import row_struct
+from rowtide.operators.lake import all_null
 from rowtide.plans.common import DATABASE, SCHEMA, TABLES, registry, topic, topics
 from rowtide.session import new_job_dir
 from rowtide.sources.registry import topic_name
@@ -22,6 +26,11 @@ from rowtide.streaming.sinks import read_sink, run_available, start_append
 ALL_TABLES = TABLES + ("audit_log",)
 
 
+def _topic_opener(spark: SparkSession, root: str):
+    """A function that opens the stream of one topic of the change log."""
+    return lambda t: cl.topic_route(stream_table(spark, root, "change_records"), t)
+
+
 def _ingest_one(spark: SparkSession, root: str, table: str) -> DataFrame:
     reg = registry(spark, root)
     bucket = new_job_dir(spark, f"ingest_{table}")
@@ -57,7 +66,7 @@ def multi_table_ingest(spark: SparkSession, root: str) -> DataFrame:
     reg = registry(spark, root)
     bucket = new_job_dir(spark, "multi_table_ingest")
     wanted = [topic_name(DATABASE, SCHEMA, t) for t in ALL_TABLES]
-    status = ingest.multi_table_ingest(stream_table(spark, root, "change_records"), reg, wanted, bucket)
+    status = ingest.multi_table_ingest(spark, _topic_opener(spark, root), reg, wanted, bucket)
     return _lake_report(spark, status, bucket)
 
 
@@ -84,6 +93,21 @@ def _lake_report(spark: SparkSession, status, bucket: str) -> DataFrame:
     return out
 
 
+def strict_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land the topics in strict mode and report which ones a corrupt value stopped, and where."""
+    reg = registry(spark, root)
+    bucket = new_job_dir(spark, "strict_ingest")
+    parts = []
+    for o in ingest.strict_ingest(_topic_opener(spark, root), reg, topics(), bucket):
+        row = row_struct(reg, o.topic)
+        lake = spark.read.schema(row).parquet(ingest.lake_path(bucket, o.topic))
+        parts.append(lake.agg(F.count(F.lit(1)).alias("lake_rows"), F.count_if(all_null(row.names)).alias("null_rows"))
+                     .select(F.lit(o.topic).alias("topic"), F.lit("failed" if o.failed else "done").alias("status"),
+                             F.lit(o.partition).cast("int").alias("bad_partition"),
+                             F.lit(o.offset).cast("long").alias("bad_offset"), "lake_rows", "null_rows"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def changelog_replay_batch(spark: SparkSession, root: str) -> DataFrame:
     """Replay the whole log in batch into the three lake tables; summarise them."""
     reg = registry(spark, root)
@@ -117,45 +141,47 @@ def dedup_ingest_orders(spark: SparkSession, root: str) -> DataFrame:
     return run_available(rows, ingest.lake_path(bucket, t), ingest.checkpoint_path(bucket, t))
 
 
-def lake_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merge each micro-batch of orders changes into a keyed current-state table."""
+def _merge_one(spark: SparkSession, root: str, table: str) -> DataFrame:
     reg = registry(spark, root)
-    job = new_job_dir(spark, "lake_upsert_merge")
-    dec = cl.decode_topic(stream_table(spark, root, "change_records"), reg, topic("orders"),
+    job = new_job_dir(spark, f"merge_{table}")
+    dec = cl.decode_topic(stream_table(spark, root, "change_records"), reg, topic(table),
                           columns=["topic", "key", "value", "offset"])
     q = stateful.merge_changes(cl.good(dec), f"{job}/table", f"{job}/checkpoint")
     q.awaitTermination()
     return stateful.read_merged(spark, f"{job}/table")
 
 
+def lake_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge each micro-batch of orders changes into a keyed current-state table."""
+    return _merge_one(spark, root, "orders")
+
+
+def current_state_customers_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the current customers up to date by merging each micro-batch of their changes."""
+    return _merge_one(spark, root, "customers")
+
+
 def change_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Running hourly change counts per table and op over the change stream."""
     reg = registry(spark, root)
     job = new_job_dir(spark, "change_counts_stream")
     dec = cl.decode_topics(stream_table(spark, root, "change_records"), reg, topics())
     counts = stateful.hourly_change_counts(cl.good(dec))
-    q = (counts.writeStream.outputMode("complete").foreachBatch(stateful.overwrite_table(f"{job}/counts"))
+    q = (counts.writeStream.outputMode("update").foreachBatch(stateful.write_counts(f"{job}/counts"))
          .option("checkpointLocation", f"{job}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(f"{job}/counts")
+    return stateful.read_counts(spark, f"{job}/counts")
 
 
 def changelog_json_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Archive every decoded record, key and envelope, as JSON lines."""
-    reg = registry(spark, root)
+    """Archive every record of every topic, key and whole envelope, as JSON lines.
+
+    A value that does not decode keeps the reason and its bytes in hexadecimal.
+    """
     job = new_job_dir(spark, "changelog_json_archive")
-    stream = stream_table(spark, root, "change_records")
-    parts = []
-    for t in topics():
-        dec = cl.decode_topic(stream, reg, t, columns=["topic", "key", "value", "partition", "offset"])
-        parts.append(dec.select(
-            "topic", "partition", "offset",
-            F.to_json(F.struct(F.col("key_id").alias("id"))).alias("key"),
-            F.when(F.col("status") == "ok", F.to_json(F.struct("before", "after", "op", "ts_ms",
-                                                               F.struct("lsn").alias("source"))))
-            .alias("value"),
-            "status"))
-    lines = parts[0]
-    for p in parts[1:]:
-        lines = lines.unionByName(p)
+    dec = cl.decode_topics(stream_table(spark, root, "change_records"), registry(spark, root), as_json=True)
+    lines = dec.select("topic", "partition", "offset", "timestamp", F.col("key_json").alias("key"),
+                       F.col("value_json").alias("value"), "status", "reason",
+                       F.when(F.col("key_json").isNull(), F.hex("key")).alias("key_hex"),
+                       F.when(cl.is_corrupt(), F.hex("value")).alias("value_hex"))
     return run_available(lines, f"{job}/archive", f"{job}/checkpoint", fmt="json")

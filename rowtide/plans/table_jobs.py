@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowtide.operators import tables
 from rowtide.session import materialize, new_job_dir
 from rowtide.sources.tables import read_table
 
-CUSTOMER_LIMITS = {"name": tables.TEXT_LIMIT, "email": tables.TEXT_LIMIT}
+# Columns of the source tables, and the types that incoming values must fit.
+CUSTOMERS = "id bigint, name string, email string"
+PRODUCTS = "id bigint, name string, price decimal(10,2)"
+ORDERS = "id bigint, customer_id bigint, product_id bigint, quantity int"
+CUSTOMER_TYPES = {"name": T.VarcharType(100), "email": T.VarcharType(100)}
+PRODUCT_TYPES = {"name": T.VarcharType(100), "price": T.DecimalType(10, 2)}
+ORDER_TYPES = {"quantity": T.IntegerType()}
 INSERT_ORDER = ["batch_id", "line"]
 
 
@@ -44,7 +51,7 @@ def conform_types(spark: SparkSession, root: str) -> DataFrame:
     Rejected rows are written apart from accepted ones; all rows are returned
     with their verdict.
     """
-    checked = tables.conform_types(read_table(spark, root, "customer_inserts"), CUSTOMER_LIMITS).select(
+    checked = tables.conform_types(read_table(spark, root, "customer_inserts"), CUSTOMER_TYPES).select(
         "batch_id", "line", "name", "email", "accepted", "reason")
     job = new_job_dir(spark, "conform_types")
     checked.write.partitionBy("accepted").parquet(f"{job}/checked")
@@ -89,7 +96,7 @@ def load_signups(spark: SparkSession, customers_path: str, signups: DataFrame, r
         signups = signups.join(loads.select("batch_id", "line"), ["batch_id", "line"], "left_anti")
     numbered = tables.serial_ids(signups, INSERT_ORDER, start,
                                  materialize=lambda df: materialize(df, spark, "signup_serials"))
-    checked = tables.conform_types(numbered, CUSTOMER_LIMITS)
+    checked = tables.conform_types(numbered, CUSTOMER_TYPES)
     accepted = checked.where(F.col("accepted")).select("id", "batch_id", "line", "name", "email")
     # Identical resubmitted rows tie on (batch_id, line); the lower id is the first.
     inserted = tables.insert_if_absent(target, accepted, "email", [*INSERT_ORDER, "id"]).select("id", F.lit(True).alias("inserted"))
@@ -131,6 +138,51 @@ def customer_signup_load(spark: SparkSession, root: str) -> DataFrame:
     return inserted
 
 
+def _load_parent(spark: SparkSession, rows: DataFrame, columns: str, types: dict, path: str) -> DataFrame:
+    """Create a typed table, append the rows that fit, write the others to ``<path>_rejects``; returns the table."""
+    create_if_absent(spark, path, spark.createDataFrame([], columns))
+    checked = materialize(tables.conform_types(rows, types), spark, "import_checked")
+    checked.where("accepted").drop("accepted", "reason").write.mode("append").parquet(path)
+    checked.where("not accepted").drop("accepted").write.mode("append").parquet(f"{path}_rejects")
+    return spark.read.parquet(path)
+
+
+def source_tables_import(spark: SparkSession, root: str) -> DataFrame:
+    """Load an existing shop's customers, parts and order lines into the three source tables.
+
+    Parents go first, so that an order line is loaded only if the customer and
+    the product it names were.  Returns what became of every order line.
+    """
+    job = new_job_dir(spark, "source_tables_import")
+    customers = _load_parent(spark, read_table(spark, root, "customer").select(
+        F.col("c_custkey").alias("id"), F.col("c_name").alias("name"), F.lit(None).cast("string").alias("email")),
+        CUSTOMERS, CUSTOMER_TYPES, f"{job}/customers")
+    products = _load_parent(spark, read_table(spark, root, "part").select(
+        F.col("p_partkey").alias("id"), F.col("p_name").alias("name"), F.col("p_retailprice").alias("price")),
+        PRODUCTS, PRODUCT_TYPES, f"{job}/products")
+    placed = read_table(spark, root, "orders").select(F.col("o_orderkey").alias("l_orderkey"),
+                                                      F.col("o_custkey").alias("customer_id"))
+    lines = read_table(spark, root, "lineitem").select("l_orderkey", "l_linenumber", F.col("l_partkey").alias("product_id"),
+                                                       F.col("l_quantity").alias("quantity"))
+    known = (tables.conform_types(lines, ORDER_TYPES).join(placed, "l_orderkey", "left")
+             .join(customers.select(F.col("id").alias("customer_id"), F.lit(True).alias("_customer")), "customer_id", "left")
+             .join(products.select(F.col("id").alias("product_id"), "price", F.lit(True).alias("_product")),
+                   "product_id", "left"))
+    reason = (F.when(~F.col("accepted"), "quantity")
+              .when(F.col("customer_id").isNotNull() & F.col("_customer").isNull(), "customer")
+              .when(F.col("product_id").isNotNull() & F.col("_product").isNull(), "product"))
+    decided = materialize(known.select("l_orderkey", "l_linenumber", "customer_id", "product_id", "quantity", "price",
+                                       reason.alias("reason")), spark, "import_orders")
+    orders = f"{job}/orders"
+    create_if_absent(spark, orders, spark.createDataFrame([], ORDERS))
+    start = tables.next_serial(spark.read.parquet(orders))
+    (decided.where(F.col("reason").isNull())
+     .select((F.monotonically_increasing_id() + start).alias("id"), "customer_id", "product_id", "quantity")
+     .write.mode("append").parquet(orders))
+    decided.where(F.col("reason").isNotNull()).write.mode("append").parquet(f"{orders}_rejects")
+    return decided
+
+
 def create_if_absent(spark: SparkSession, path: str, initial: DataFrame) -> bool:
     """Create a table at ``path`` from ``initial`` unless it exists."""
     if _exists(spark, path):
@@ -199,3 +251,16 @@ WHERE rn = 1 AND email NOT IN (SELECT email FROM shop_customers WHERE email IS N
 UNION ALL
 SELECT id, name, email FROM accepted WHERE email IS NULL
 """
+
+IMPORTED_ORDER_LINES_SQL = """
+WITH c AS (SELECT c_custkey AS id FROM customer WHERE coalesce(length(c_name), 0) <= 100),
+p AS (SELECT p_partkey AS id, TRY_CAST(p_retailprice AS DECIMAL(10,2)) AS price FROM part
+      WHERE coalesce(length(p_name), 0) <= 100
+        AND (p_retailprice IS NULL OR TRY_CAST(p_retailprice AS DECIMAL(10,2)) IS NOT NULL)),
+l AS (SELECT *, TRY_CAST(round(l_quantity) AS INTEGER) AS quantity FROM lineitem)
+SELECT l_orderkey, l_linenumber, o_custkey AS customer_id, l_partkey AS product_id, quantity, price,
+       CASE WHEN l_quantity IS NOT NULL AND quantity IS NULL THEN 'quantity'
+            WHEN o_custkey IS NOT NULL AND c.id IS NULL THEN 'customer'
+            WHEN l_partkey IS NOT NULL AND p.id IS NULL THEN 'product' END AS reason
+FROM l LEFT JOIN orders ON o_orderkey = l_orderkey LEFT JOIN c ON c.id = o_custkey LEFT JOIN p ON p.id = l_partkey
+"""

@@ -10,8 +10,11 @@ batch for replays.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,20 +62,65 @@ def readiness(registry: SchemaRegistry, topics) -> list:
     return out
 
 
-def multi_table_ingest(records: DataFrame, registry: SchemaRegistry, topics, bucket: str,
-                       fmt: str = "parquet", trigger: dict | None = None) -> list:
+def multi_table_ingest(spark: SparkSession, open_topic: Callable[[str], DataFrame], registry: SchemaRegistry,
+                       topics, bucket: str, fmt: str = "parquet", trigger: dict | None = None) -> list:
     """Start one concurrent ingest per ready topic and wait for all of them.
 
+    ``open_topic`` opens the stream of one topic, such as
+    ``sources.kafka.topic_stream``, so that no ingest reads another's records.
     Schemas are fixed at start.  Topics without a value schema are skipped
     and reported; they never stop the others.  The first failed stream is
     raised as soon as it fails.  Returns the readiness of every topic.
     """
     status = readiness(registry, topics)
-    queries = [start_topic_ingest(records, registry, s.topic, bucket, fmt, trigger) for s in status if s.ready]
-    await_all(records.sparkSession, queries)
+    queries = [start_topic_ingest(open_topic(s.topic), registry, s.topic, bucket, fmt, trigger)
+               for s in status if s.ready]
+    await_all(spark, queries)
     return status
 
 
+def strict_lake_rows(records: DataFrame, registry: SchemaRegistry, topic: str) -> DataFrame:
+    """Stamped post-change rows without null rows for deletes; a corrupt value is an error.
+
+    The error fails the task that meets it, so the sink never commits the
+    micro-batch and the stream stops.
+    """
+    dec = cl.decode_topic(records, registry, topic)
+    stop = F.raise_error(F.format_string("corrupt record: partition=%d offset=%d", "partition", "offset"))
+    wanted = (F.when(cl.is_corrupt(), stop.cast("boolean"))
+              .otherwise(~cl.is_tombstone() & (F.col("op") != "d") & F.col("after").isNotNull()))
+    return cl.ingestion_stamp(cl.after_image(dec.where(wanted)))
+
+
+@dataclass
+class StrictOutcome:
+    """How one topic's strict ingest ended; ``partition`` and ``offset`` name the record that stopped it."""
+    topic: str
+    failed: bool
+    partition: int | None = None
+    offset: int | None = None
+
+
+def strict_ingest(open_topic: Callable[[str], DataFrame], registry: SchemaRegistry, topics, bucket: str) -> list:
+    """Ingest each topic until its end or its first corrupt record; topics don't stop each other.
+
+    Errors other than a corrupt record are raised.
+    """
+    queries = {t: start_append(strict_lake_rows(open_topic(t), registry, t), lake_path(bucket, t),
+                               checkpoint_path(bucket, t)) for t in topics}
+    outcomes = []
+    for t, query in queries.items():
+        try:
+            query.awaitTermination()
+            outcomes.append(StrictOutcome(t, False))
+        except StreamingQueryException as error:
+            found = re.search(r"corrupt record: partition=(\d+) offset=(\d+)", str(error))
+            if found is None:
+                raise
+            outcomes.append(StrictOutcome(t, True, int(found[1]), int(found[2])))
+    return outcomes
+
+
 def land_batch(spark: SparkSession, records: DataFrame, registry: SchemaRegistry, topics, bucket: str) -> list:
     """Replay a change log in batch into one lake table per ready topic."""
     status = readiness(registry, topics)

@@ -1,8 +1,10 @@
 """Wall-clock conversion across daylight-saving changes, table rules and generation laws."""
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowtide.functions.time import local_date, local_day_bounds, local_hour, local_time
 from rowtide.operators import generate as gen
@@ -37,12 +39,22 @@ def test_insert_if_absent_first_wins_and_nulls_never_conflict(spark):
 
 
 def test_conform_types_limits(spark):
+    text = {"name": T.VarcharType(100), "email": T.VarcharType(100)}
     rows = spark.createDataFrame([("x" * 100, "e"), ("x" * 101, "e"), ("n", "y" * 101), (None, None)],
                                  "name string, email string")
-    got = [(r["accepted"], r["reason"]) for r in tables.conform_types(rows, {"name": 100, "email": 100}).collect()]
+    got = [(r["accepted"], r["reason"]) for r in tables.conform_types(rows, text).collect()]
     assert got == [(True, None), (False, "name_too_long"), (False, "email_too_long"), (True, None)]
 
 
+def test_numbers_are_rounded_and_must_fit_their_column(spark):
+    rows = spark.createDataFrame([(2.5, 1.005), (-2.5, 99999999.99), (3e9, 1.0), (1.0, 1e8), (float("nan"), None), (None, None)],
+                                 "n double, price double")
+    got = [(r["n"], r["price"], r["reason"]) for r in tables.conform_types(
+        rows, {"n": T.IntegerType(), "price": T.DecimalType(10, 2)}).collect()]
+    assert got == [(3, Decimal("1.01"), None), (-3, Decimal("99999999.99"), None), (None, Decimal("1.00"), "n_out_of_range"),
+                   (1, None, "price_out_of_range"), (None, None, "n_out_of_range"), (None, None, None)]
+
+
 def test_foreign_key_check_reports_only_missing(spark):
     child = spark.createDataFrame([(1, None), (2, 10), (3, 11), (4, 10)], "id long, ref long")
     parent = spark.createDataFrame([(10,)], "id long")
