@@ -24,10 +24,10 @@ STEM_BYTES = 4
 #: Labelled documents that the model learns from, at most.
 TRAINING_DOCUMENTS = 8000
 #: A term must be in so many of them, or it counts for nothing.
-MIN_DOCUMENTS = 5
+MIN_DOCUMENTS = 3
+#: Its documents' labels must also differ from the average by so many standard deviations of chance.
+MIN_DEVIATIONS = 4.0
 EPOCHS = 8
-#: How much evidence a term needs for a weight, as a share of the training documents.
-SPARSITY = 0.0075
 
 
 class FactorizationMachine(NamedTuple):
@@ -61,17 +61,25 @@ def distinct_terms(column: pa.Array, known: np.ndarray | None = None) -> tuple[n
     return pairs & ((1 << TERM_BITS) - 1), np.searchsorted(pairs, np.arange(len(column) + 1) << TERM_BITS)
 
 
+def telling_terms(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Which terms say something about the label, beyond what chance explains for a term of their frequency."""
+    size, share = 1 << TERM_BITS, labels.mean() if len(labels) else 0.0
+    terms = np.concatenate([*texts, np.empty(0, np.int64)]).astype(np.int64)
+    n = np.bincount(terms, minlength=size)
+    ones = np.bincount(terms, np.repeat(labels, [len(t) for t in texts]), size)
+    return (n >= MIN_DOCUMENTS) & (np.abs(ones - n * share) > MIN_DEVIATIONS * np.sqrt(n * share * (1 - share)))
+
+
 def fit(texts: list[np.ndarray], labels: np.ndarray, factors: int = FACTORS, epochs: int = EPOCHS, rate: float = 0.5,
-        sparsity: float = SPARSITY) -> FactorizationMachine:
+        lasso: float = 0.5) -> FactorizationMachine:
     """Learn from the distinct terms of each text, one text after the other.
 
-    The weights follow the regularised leader: a term whose summed gradient
-    stays small for the number of texts has weight 0, so ordinary words don't add up to a
-    score in long texts.  Only terms with a weight take part in pairs.
+    Only ``telling_terms`` count, so ordinary words don't add up to a score in
+    long texts.  The weights follow the regularised leader; terms without a
+    weight take no part in pairs.
     """
     rng = np.random.default_rng(7)
-    size, sparsity = 1 << TERM_BITS, max(3.0, sparsity * len(labels))
-    known = np.bincount(np.concatenate([*texts, np.empty(0, np.int64)]).astype(np.int64), minlength=size) >= MIN_DOCUMENTS
+    size, known = 1 << TERM_BITS, telling_terms(texts, labels)
     texts = [t[known[t]] for t in texts]
     w, z, n = np.zeros(size), np.zeros(size), np.zeros(size)
     v, v_seen = rng.normal(0, 0.01, (size, factors)), np.ones((size, factors))
@@ -90,7 +98,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, factors: int = FACTORS, epo
             root = np.sqrt(n[t] + g ** 2)
             z[t] += g - (root - np.sqrt(n[t])) / rate * w[t]
             n[t] += g ** 2
-            w[t] = -np.sign(z[t]) * np.maximum(np.abs(z[t]) - sparsity, 0) * rate / (1 + root)
+            w[t] = -np.sign(z[t]) * np.maximum(np.abs(z[t]) - lasso, 0) * rate / (1 + root)
             step = g * (together - vt)
             v_seen[paired] += step ** 2
             v[paired] -= rate * step / np.sqrt(v_seen[paired])
