@@ -126,7 +126,9 @@ def _candidates(text: str) -> Iterator[Span]:
         for m in pattern.finditer(text):
             yield Span(kind, *m.span())
     for m in _BASE64_KEY.finditer(text):
-        for part in dict.fromkeys((m[0], m[0].split("\n")[0].rstrip("\r"))):  # the next line may not belong to the key
+        # The last line may not belong to the key, or none but the first.
+        lines = m[0], m[0].rpartition("\n")[0].rstrip("\r"), m[0].split("\n")[0].rstrip("\r")
+        for part in dict.fromkeys(lines):
             data = _decoded(part)
             if data and (_is_private_der(data) or _is_openssh(data)):
                 yield Span("key", m.start(), m.start() + len(part))

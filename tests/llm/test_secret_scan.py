@@ -51,6 +51,12 @@ def test_private_keys_must_decode():
     assert "key" in kinds(RSA_KEY.hex()) and "key" not in kinds(RSA_KEY.hex()[:-2])
 
 
+def test_a_key_ends_before_the_text_that_follows():
+    encoded = base64.encodebytes(RSA_KEY).decode()
+    text = "made-up key:\n" + encoded + "Then more text"
+    assert [text[x.start:x.end] for x in find_secrets(text)] == [encoded.rstrip("\n")]
+
+
 def test_signed_tokens_need_a_header():
     tail = f".{url64(b'{}')}.{url64(b'signature')}"
     assert "token" in kinds(url64(json.dumps({"alg": "HS256"}).encode()) + tail)
