@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.text import slices
-from rowtide.llm.tokens import encoding, read_ranks
+from rowtide.llm.tokens import encoding, read_ranks, token_ids
 from rowtide.session import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -44,7 +44,7 @@ def tokenized(df: DataFrame, ranks: bytes, id: str, text: str, source: str, end_
             for piece in slices(batch, "text"):
                 ids, n, before = [], [], []
                 for text_, queue in zip(piece.column("text").to_pylist(), piece.column("queue").to_pylist()):
-                    found = tokenizer.encode_ordinary(text_ or "")
+                    found = token_ids(tokenizer, text_ or "")
                     found.append(end_id)
                     ids.append(np.array(found, kind).tobytes())
                     n.append(len(found))

@@ -8,6 +8,8 @@ from functools import lru_cache
 import tiktoken
 from pyspark.sql import SparkSession
 
+END_OF_TEXT = "<|endoftext|>"
+
 #: How byte-level vocabularies of this kind split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -22,6 +24,15 @@ def read_ranks(spark: SparkSession, path: str) -> bytes:
 
 @lru_cache(2)
 def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """A tokenizer without special tokens: their strings in a text are ordinary text."""
+    """The tokenizer of a rank file.
+
+    Vocabularies of this kind have one special token more than the file lists,
+    right after the others.
+    """
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={END_OF_TEXT: max(merges.values()) + 1})
+
+
+def token_ids(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text; where it holds the special token's string, that is one token."""
+    return tokenizer.encode(text, allowed_special="all") if END_OF_TEXT in text else tokenizer.encode_ordinary(text)

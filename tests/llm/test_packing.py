@@ -3,25 +3,25 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from rowtide.llm.packing import pack, round_robin
-from rowtide.llm.tokens import encoding
+from rowtide.llm.tokens import encoding, token_ids
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
 TOKENIZER = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-TOKENIZER.encode_special_tokens = True
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.text(max_size=40) | st.text(alphabet="a'sé 1\n\t　,.<|endoftext|>", max_size=40))
+@example("x<|endoftext|> y <|endoftext|><|endoftext|>")
 def test_ids_are_those_of_the_published_tokenizer(text):
     with open(RANKS, "rb") as file:
         ours = encoding(file.read())
-    assert ours.encode_ordinary(text) == TOKENIZER.encode(text, add_special_tokens=False).ids
+    assert token_ids(ours, text) == TOKENIZER.encode(text, add_special_tokens=False).ids
 
 
 @settings(max_examples=200, deadline=None)
