@@ -11,6 +11,11 @@ their anchors (see ``anchors``): only passages with the same anchor can have a
 window in common, and each shard of references meets the passages with its
 anchors and no others.  Passages that occur once need no automaton, and
 copies of a whole passage are settled by their hash.
+
+An anchor that very many different passages share, as that of a footer below
+ever different texts, would make a shard without bound.  Such passages are
+compared window by window instead: each window's hash finds the first
+document that has it, with work in proportion to the passages.
 """
 
 from __future__ import annotations
@@ -23,11 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.anchors import anchored_passages, passages
-from rowtide.llm.text import map_texts, utf8, whole_groups, word_hashes, words
+from rowtide.llm.text import map_texts, range_hashes, utf8, whole_groups, word_hashes, words
 from rowtide.session import materialize
 
 WINDOW_WORDS = 50
-#: Different passages with one anchor that a task puts into one automaton; more are cut into blocks.
+#: Different passages with one anchor that a task puts into one automaton; more are compared by their windows' hashes.
 SHARD_PASSAGES = 2048
 
 _SPANS = "doc long, start int, end int"
@@ -84,7 +89,7 @@ class SuffixAutomaton:
             if word in next_[state]:
                 state = next_[state][word]
                 matched += 1
-            while length[link[state]] >= window:  # the state of the last ``window`` words alone
+            while state and length[link[state]] >= window:  # the state of the last ``window`` words alone
                 state = link[state]
                 matched = min(matched, length[state])
             if matched >= window:
@@ -94,10 +99,9 @@ class SuffixAutomaton:
 def _earlier_windows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """The spans of the passages in a shard that windows of earlier documents' passages cover."""
     doc, start = (batch.column(c).to_pylist() for c in ("doc", "start"))
-    reference = batch.column("reference").to_pylist()
     sequences = [np.frombuffer(w, np.int64).tolist() for w in batch.column("words").to_pylist()]
     automaton, found = SuffixAutomaton(), []
-    for i in sorted(np.flatnonzero(reference).tolist(), key=doc.__getitem__):
+    for i in sorted(range(len(doc)), key=doc.__getitem__):
         automaton.add(sequences[i], doc[i])
     for d, s, sequence in zip(doc, start, sequences):
         for at, owner in automaton.first_owners(sequence, window):
@@ -136,9 +140,9 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS, shard: int
 
     # That first document may still share windows with other forms of the passage.
     varied = (forms.groupBy("anchor").agg(F.count(F.lit(1)).alias("forms")).where("forms > 1")
-              .select("anchor", F.ceil(F.col("forms") / shard).cast("int").alias("blocks")))
+              .select("anchor", (F.col("forms") > shard).alias("frequent")))
     wanted = (forms.join(varied, "anchor").groupBy(F.col("first").alias("doc"))
-              .agg(F.collect_list(F.struct("content", "blocks")).alias("wanted")))
+              .agg(F.collect_list(F.struct("content", "frequent")).alias("wanted")))
 
     def worded(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets = utf8(batch.column("text"))
@@ -146,33 +150,44 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS, shard: int
         hashes = word_hashes(data, each)
         p = anchored_passages(each, hashes, window)
         content = p.content.view(np.int64).tolist()
-        blocks = [{w["content"]: w["blocks"] for w in ws} for ws in batch.column("wanted").to_pylist()]
-        rows = [i for i, (d, c) in enumerate(zip(p.doc.tolist(), content)) if c in blocks[d]]
+        frequent = [{w["content"]: w["frequent"] for w in ws} for ws in batch.column("wanted").to_pylist()]
+        rows = [i for i, (d, c) in enumerate(zip(p.doc.tolist(), content)) if c in frequent[d]]
         doc = p.doc[rows]
-        begin = each.first[doc]
+        begin, end = each.first[doc] + p.start[rows], each.first[doc] + p.end[rows]
+        at = np.arange(max(0, len(hashes) - window + 1))
+        windows = range_hashes(hashes, at, at + window).view(np.int64)
+        by_window = [frequent[d][content[i]] for d, i in zip(doc.tolist(), rows)]
+        ranges = list(zip(begin.tolist(), end.tolist(), by_window))
         return pa.record_batch(
             [batch.column("doc").take(pa.array(doc)), pa.array(p.start[rows].astype(np.int32)), pa.array(p.anchor[rows].view(np.int64)),
-             pa.array([content[i] for i in rows], pa.int64()), pa.array([blocks[d][content[i]] for d, i in zip(doc.tolist(), rows)], pa.int32()),
-             pa.array([hashes[a:b].tobytes() for a, b in zip((begin + p.start[rows]).tolist(), (begin + p.end[rows]).tolist())], pa.binary())],
-            names=["doc", "start", "anchor", "content", "blocks", "words"])
+             pa.array([None if w else hashes[a:b].tobytes() for a, b, w in ranges], pa.binary()),
+             pa.array([windows[a:b - window + 1] if w else None for a, b, w in ranges], pa.list_(pa.int64()))],
+            names=["doc", "start", "anchor", "words", "windows"])
 
-    forms_text = map_texts(documents.join(wanted, "doc"), "text", worded,
-                           "doc long, start int, anchor long, content long, blocks int, words binary")
-    own = F.pmod("content", F.col("blocks"))
-    dealt = (forms_text.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select(F.xxhash64("anchor", "block").alias("group"), "doc", "start", (own == F.col("block")).alias("reference"), "words"))
+    # Both ways of comparing read these rows, and finding them reads all texts.
+    forms_text = materialize(map_texts(documents.join(wanted, "doc"), "text", worded,
+                                       "doc long, start int, anchor long, words binary, windows array<long>"), spark, "passage-words")
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches):
-            group = batch.column("group").to_numpy()
+            anchor = batch.column("anchor").to_numpy()
             at = 0
-            while at < len(group):  # whole groups of together about as many passages as a shard may have
-                to = int(np.searchsorted(group, group[min(at + shard, len(group)) - 1], "right"))
+            while at < len(anchor):  # whole groups of together about as many passages as a shard may have
+                to = int(np.searchsorted(anchor, anchor[min(at + shard, len(anchor)) - 1], "right"))
                 yield _earlier_windows(batch.slice(at, to - at), window)
                 at = to
 
-    others = dealt.repartition("group").sortWithinPartitions("group").mapInArrow(matched, _SPANS)
-    return copies.unionByName(others)
+    few = (forms_text.where("words is not null").select("anchor", "doc", "start", "words")
+           .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(matched, _SPANS))
+
+    windows = (forms_text.where("windows is not null").select("doc", "start", "anchor", F.posexplode("windows").alias("at", "hash"))
+               .select("doc", (F.col("start") + F.col("at")).alias("start"), "anchor", "hash"))
+    firsts = (windows.groupBy("anchor", "hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+              .where("first < last").select("anchor", "hash", "first"))
+    firsts = materialize(firsts, spark, "first-windows")  # a join can't split a frequent window beside its aggregate
+    many = (windows.join(firsts, ["anchor", "hash"]).where("doc > first")
+            .select("doc", "start", (F.col("start") + window).alias("end")))
+    return copies.unionByName(few).unionByName(many)
 
 
 def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text", window: int = WINDOW_WORDS,

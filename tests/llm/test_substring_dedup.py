@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rowtide.llm import substring_dedup
 from rowtide.llm.substring_dedup import SuffixAutomaton, remove_repeats
 
 
@@ -21,6 +22,12 @@ def brute_force(rows, window):
     return out
 
 
+def test_a_match_that_starts_anew_has_only_its_own_words():
+    automaton = SuffixAutomaton()
+    automaton.add([0, 1, 1, 0], 0)
+    assert list(automaton.first_owners([2, 1, 1], 3)) == []
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(st.integers(0, 2), max_size=14), min_size=1, max_size=6), st.lists(st.integers(0, 2), max_size=20))
 def test_automaton_knows_the_first_owner_of_every_window(sequences, text):
@@ -54,6 +61,19 @@ def test_documents_equal_brute_force(spark, documents, shard):
     assert got == brute_force(rows, 50)
 
 
+def test_a_footer_below_different_texts_makes_no_large_shard(spark, documents, monkeypatch):
+    """A shard that is too large makes the query fail."""
+    def bounded(batch, window, find=substring_dedup._earlier_windows):
+        assert batch.num_rows <= 2 * 8
+        return find(batch, window)
+
+    monkeypatch.setattr(substring_dedup, "_earlier_windows", bounded)
+    footer = " ".join(f"footer{k}" for k in range(45))
+    rows = [(i, " ".join(f"a{i}_{k}" for k in range(40)) + f" {footer} " + " ".join(f"b{i // 2}_{k}" for k in range(40))) for i in range(300)]
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in remove_repeats(documents(rows), shard=8).collect()}
+    assert got == brute_force(rows, 50)
+
+
 def test_odd_rows(spark, documents):
     text = " ".join(f"é{i}" for i in range(60))
     rows = [(None, text), (2, text), (2, text), (3, text)]
