@@ -30,8 +30,11 @@ _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
+# JSON and other quoted strings write line ends as backslashes and letters.
+_LINE_END = re.compile(r"\r?\n|(?:\\+r)?\\+n")
 # A DER sequence starts with byte 0x30, so its base64 starts with M and a letter up to P; an OpenSSH key with its name.
-_BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{20,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+_BASE64_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))(?:M[A-P]|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{20,}"
+                         rf"(?:(?:{_LINE_END.pattern})[A-Za-z0-9+/]+)*={{0,2}}")
 _HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30(?:[0-9A-Fa-f]{2}){30,}(?![0-9A-Fa-f])")
 # The base64 of {" and of { followed by white space.
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(?:ey|ew)[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
@@ -127,11 +130,11 @@ def _candidates(text: str) -> Iterator[Span]:
             yield Span(kind, *m.span())
     for m in _BASE64_KEY.finditer(text):
         # The last line may not belong to the key, or none but the first.
-        lines = m[0], m[0].rpartition("\n")[0].rstrip("\r"), m[0].split("\n")[0].rstrip("\r")
-        for part in dict.fromkeys(lines):
-            data = _decoded(part)
+        ends = [x.start() for x in _LINE_END.finditer(m[0])]
+        for end in dict.fromkeys([len(m[0]), *ends[-1:], *ends[:1]]):
+            data = _decoded(_LINE_END.sub("", m[0][:end]))
             if data and (_is_private_der(data) or _is_openssh(data)):
-                yield Span("key", m.start(), m.start() + len(part))
+                yield Span("key", m.start(), m.start() + end)
                 break
     for m in _HEX_KEY.finditer(text):
         if _is_private_der(bytes.fromhex(m[0])):

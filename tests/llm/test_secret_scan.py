@@ -57,6 +57,18 @@ def test_a_key_ends_before_the_text_that_follows():
     assert [text[x.start:x.end] for x in find_secrets(text)] == [encoded.rstrip("\n")]
 
 
+def test_a_key_in_a_quoted_string_has_escaped_line_ends():
+    for key in (RSA_KEY, WRAPPED_KEY, OPENSSH_KEY):
+        encoded = base64.b64encode(key).decode()
+        for end in ("\n", "\r\n"):
+            folded = end.join(encoded[i:i + 64] for i in range(0, len(encoded), 64))
+            once = json.dumps({"private_key": f"-----BEGIN PRIVATE KEY-----{end}{folded}{end}-----END PRIVATE KEY-----{end}"})
+            for text, inside in ((once, json.dumps(folded)[1:-1]), (json.dumps(once), json.dumps(json.dumps(folded)[1:-1])[1:-1])):
+                assert [text[x.start:x.end].rstrip("=") for x in find_secrets(text) if x.kind == "key"] == [inside.rstrip("=")]
+                assert inside not in redact(text)
+    assert "key" in kinds(json.dumps(base64.encodebytes(RSA_KEY).decode() + "Then more text"))
+
+
 def test_signed_tokens_need_a_header():
     tail = f".{url64(b'{}')}.{url64(b'signature')}"
     assert "token" in kinds(url64(json.dumps({"alg": "HS256"}).encode()) + tail)
