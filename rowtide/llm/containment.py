@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -122,6 +123,37 @@ class Templates:
             if share >= self.containment:
                 yield d, t, float(share)
 
+    def find_best(self, column: pa.Array) -> Iterator[tuple[int, int, float]]:
+        """As ``find``, but a passage counts only for the template that it matches best, not for others that resemble it."""
+        for d, found in groupby(self.find(column), lambda f: f[0]):
+            found = list(found)
+            best = self._best(_shingles(column.slice(d, 1), self.size)[0], [t for _, t, _ in found]) if len(found) > 1 else {found[0][1]}
+            yield from (f for f in found if f[1] in best)
+
+    def _best(self, hashes: np.ndarray, templates: list[int]) -> set[int]:
+        """The templates that match some passage of a text best: the closest match takes its passage, until none is left."""
+        own = {t: self.known[self.place[self.begins[t]:self.begins[t + 1]]] for t in templates}
+        hits = {t: np.isin(hashes, own[t]) for t in templates}
+        best = set()
+        while True:
+            closest = (0.0, 0.0), -1, np.empty(0, np.int64)
+            for t in templates:
+                share = np.isin(own[t], hashes[hits[t]]).mean()
+                if share < self.containment:
+                    continue
+                sums = np.concatenate([[0], np.cumsum(hits[t])])
+                within = sums[np.minimum(np.arange(len(hashes)) + len(own[t]), len(hashes))] - sums[:-1]
+                rank = within.max() / len(own[t]), share
+                if rank > closest[0]:
+                    closest = rank, t, np.flatnonzero(within == within.max())
+            _, t, starts = closest
+            if t < 0:
+                return best
+            best.add(t)
+            for start in starts.tolist():
+                for h in hits.values():
+                    h[start:start + len(own[t])] = False
+
     def _candidates(self, hashes, begins, at, doc, step, keys, members) -> np.ndarray:
         """(text, template) pairs of one partition that share a band in some window.
 
@@ -161,7 +193,7 @@ def _blocks(templates: DataFrame, id: str, text: str, block_bytes: int) -> Itera
 
 def find_templates(df: DataFrame, templates: DataFrame, id: str = "doc_id", text: str = "text", template_id: str = "item_id",
                    template_text: str = "text", containment: float = MIN_CONTAINMENT, size: int = SHINGLE_WORDS,
-                   block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                   block_bytes: int = BLOCK_BYTES, best: bool = False) -> DataFrame:
     """Which documents contain which templates.
 
     Returns ``id``, ``template_id`` and ``containment``, the share of the
@@ -169,7 +201,9 @@ def find_templates(df: DataFrame, templates: DataFrame, id: str = "doc_id", text
     all pairs that reach the wanted share.  Case (A-Z) and punctuation don't
     count.  A text of fewer words is one shingle.  Null and empty texts
     neither contain anything nor are found.  Copies of a document each get
-    their rows.  Documents are read once for each block of templates.
+    their rows.  Documents are read once for each block of templates.  With
+    ``best``, a passage counts only for the template of a block that it matches
+    best.
     """
     schema = f"id {df.schema[id].dataType.simpleString()}, template {templates.schema[template_id].dataType.simpleString()}, containment double"
     rows = df.select(df[id].alias("id"), df[text].alias("text"))
@@ -178,7 +212,7 @@ def find_templates(df: DataFrame, templates: DataFrame, id: str = "doc_id", text
         kind = to_arrow_type(templates.schema[template_id].dataType)
 
         def searched(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-            if not (found := list(block.find(batch.column(1)))):
+            if not (found := list((block.find_best if best else block.find)(batch.column(1)))):
                 return None
             doc, template, share = zip(*found)
             return pa.record_batch([batch.column(0).take(pa.array(doc)), pa.array([names[t] for t in template], kind), pa.array(share)],

@@ -42,6 +42,16 @@ TEXTS = [
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
                 "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
                 "later version."),
+    ("GPL-2.0", "free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+                "by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.0", "free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License as "
+                 "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+                 "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+                 "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+                 "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
                 "distributed with this file, You can obtain one at"),
 ]
@@ -55,12 +65,13 @@ def scan_licenses(df: DataFrame, id: str = "doc_id", text: str = "text", notices
 
     Returns ``id``, ``license`` and ``containment``, the share of the
     template's word sequences that the document has: all of a notice, and 0.8
-    or more of a license text.  Documents without a license, null and empty
+    or more of a license text.  A passage that resembles several license texts
+    counts for the closest.  Documents without a license, null and empty
     texts have no row.  Copies of a document share one row for each license.
     """
     spark = df.sparkSession
     found = [find_templates(df, spark.createDataFrame(templates, "license string, template string"), id, text, "license", "template",
-                            containment=containment, size=size)
-             for templates, size, containment in ((notices, NOTICE_SHINGLE, NOTICE_CONTAINMENT), (texts, 5, 0.8)) if templates]
+                            containment=containment, size=size, best=best)
+             for templates, size, containment, best in ((notices, NOTICE_SHINGLE, NOTICE_CONTAINMENT, False), (texts, 5, 0.8, True)) if templates]
     both = found[0].unionByName(found[-1])
     return both.groupBy(id, "license").agg({"containment": "max"}).toDF(id, "license", "containment")

@@ -9,3 +9,20 @@ def test_notices_and_texts(spark, documents):
     got = sorted((r.doc_id, r.license) for r in scan_licenses(documents(rows)).collect())
     assert got == [(4, "MIT"), (5, "MIT"), (7, "GPL-3.0"), (8, "CC-BY-NC-4.0"), (8, "MIT")]
     assert scan_licenses(documents([])).count() == 0
+
+
+def test_headers_of_one_family_are_told_apart(spark, documents):
+    def header(what, name, version, mark):
+        return (f"This {what} is free software{mark} you can redistribute it and/or modify it under the terms of the GNU {name} as published "
+                f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later version. "
+                f"This {what} is distributed in the hope that it will be useful. You should have received a copy of the GNU {name}.\n")
+
+    headers = {"GPL-2.0": header("program", "General Public License", "2", ";"), "GPL-3.0": header("program", "General Public License", "3", ":"),
+               "LGPL-2.0": header("library", "Library General Public License", "2", ";"),
+               "LGPL-2.1": header("library", "Lesser General Public License", "2.1", ";"),
+               "LGPL-3.0": header("program", "Lesser General Public License", "3", ":"),
+               "AGPL-3.0": header("program", "Affero General Public License", "3", ":")}
+    sets = [[name] for name in headers] + [["GPL-2.0", "LGPL-3.0"], ["AGPL-3.0", "GPL-3.0"], list(headers)]
+    rows = [(i, "code\n" + "".join(headers[n] for n in names) * 2) for i, names in enumerate(sets)]
+    got = sorted((r.doc_id, r.license) for r in scan_licenses(documents(rows)).collect())
+    assert got == sorted((i, name) for i, names in enumerate(sets) for name in names)
