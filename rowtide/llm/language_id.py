@@ -25,8 +25,6 @@ FEATURE_BITS = 16
 LENGTHS = (1, 2, 3)
 #: Labelled documents that the model learns from, at most; a quarter of them sets the temperature.
 TRAINING_DOCUMENTS = 4000
-#: Languages that the model can tell apart, at most: the most frequent ones.
-LANGUAGES = 200
 EPOCHS = 3
 UNKNOWN = "und"
 
@@ -131,15 +129,9 @@ def train(df: DataFrame, usable: Column, id: str = "doc_id", text: str = "text",
     """Learn from documents that are ``usable`` and have a language.
 
     All of them count for the n-grams' document frequencies; up to ``most``,
-    drawn by a hash of the id, are learned from.
+    drawn by a hash of the id, are learned from, with every language in them.
     """
     rows = df.where(usable & df[lang].isNotNull()).select(df[id].alias("id"), df[text].alias("text"), df[lang].alias("lang"))
-    common = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    languages = sorted(r["lang"] for r in common)
-    if not languages:
-        return LanguageModel([UNKNOWN], np.zeros(1), np.zeros((1 << FEATURE_BITS, 1), np.float32), 1.0)
-    frequency = document_frequencies(rows)
-    rarity = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
     drawn = rows.select("id").where("id is not null").distinct().orderBy(F.xxhash64("id"), "id").limit(most).withColumnRenamed("id", "drawn")
 
     def described(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -148,13 +140,18 @@ def train(df: DataFrame, usable: Column, id: str = "doc_id", text: str = "text",
         return pa.record_batch([batch.column("id"), batch.column("lang"), pa.array([x[0] for x in at], pa.list_(pa.int32())),
                                 pa.array([x[1] for x in at], pa.list_(pa.int64()))], names=["id", "lang", "features", "counts"])
 
-    chosen = rows.join(F.broadcast(drawn), rows["id"] == drawn["drawn"]).drop("drawn").where(F.col("lang").isin(languages))
+    chosen = rows.join(F.broadcast(drawn), rows["id"] == drawn["drawn"]).drop("drawn")
     sample = map_texts(chosen, "text", described, f"id {df.schema[id].dataType.simpleString()}, lang string, features array<int>, counts array<long>").toPandas()
+    if sample.empty:
+        return LanguageModel([UNKNOWN], np.zeros(1), np.zeros((1 << FEATURE_BITS, 1), np.float32), 1.0)
     sample = sample.sort_values(["id", "lang"], kind="stable")
+    languages = sorted(sample["lang"].unique())
+    frequency = document_frequencies(rows)
+    rarity = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
     features, counts = ([np.asarray(x, np.int64) for x in sample[c]] for c in ("features", "counts"))
     texts = [(f, 100 * c / max(1, c.sum()) * rarity[f]) for f, c in zip(features, counts)]  # shares in percent
-    labels = sample["lang"].map(languages.index).to_numpy(np.int64)
-    aside = np.arange(len(texts)) % 4 == 3
+    labels = sample["lang"].map({lang: i for i, lang in enumerate(languages)}).to_numpy(np.int64)
+    aside = (np.arange(len(texts)) % 4 == 3) & sample["lang"].duplicated().to_numpy()  # a language's first text is learned from
     bias, weights = fit([t for t, a in zip(texts, aside) if not a], labels[~aside], len(languages))
     logits = np.array([bias + v @ weights[f] for (f, v), a in zip(texts, aside) if a]).reshape(-1, len(languages))
     return LanguageModel(languages, bias, (100 * weights * rarity[:, None]).astype(np.float32), fit_temperature(logits, labels[aside]))

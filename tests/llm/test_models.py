@@ -102,6 +102,15 @@ def test_languages(spark, documents):
     assert [(odd[i].lang_pred, odd[i].score) for i in range(90_001, 90_005)] == [("und", 0.0)] * 4 and len(found) == len(texts) + len(ODD)
 
 
+def test_every_language_of_the_sample_is_learned(spark, documents):
+    texts = [(i, " ".join(chr(0x4E00 + 3 * (i % 230) + k) * 2 for k in range(3)), f"l{i % 230}") for i in range(690)] + [(1000, "ωψ ωψ", "once")]
+    docs = documents(texts)
+    found = language_id.identify(docs, language_id.train(docs, F.lit(True))).collect()
+    lang = {i: x for i, _, x in texts}
+    assert {r.lang_pred for r in found} == set(lang.values())
+    assert np.mean([r.lang_pred == lang[r.doc_id] for r in found]) > 0.97
+
+
 def test_nothing_to_learn_from(spark, documents, labels):
     docs, none = documents([(1, "text"), (2, None)]), labels([]).where("false")
     assert quality_model.score(docs, quality_model.train(docs, none, ~held_out(), "value")).count() == 2
