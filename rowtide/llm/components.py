@@ -31,8 +31,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has integer columns a and b.  Each round points every node's
     larger neighbours, then its smaller ones, to the smallest neighbour, until
     nothing changes; the number of rounds grows with the logarithm of a
-    component's size.  Nodes with very many links only meet aggregates and
-    joins that Spark can split.
+    component's size.  The smallest neighbours are written before links meet
+    them: beside the aggregate that makes them, Spark couldn't split the join
+    at a node with very many links.
     """
     spark = links.sparkSession
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
@@ -40,10 +41,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links, spark, "links")
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("low"))
+        lowest = materialize(both.groupBy("a").agg(F.min("b").alias("low")), spark, "lowest")
         large = (both.join(lowest, "a").where("b > a")
                  .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        large = materialize(large, spark, "large-star")
+        lowest = materialize(large.groupBy("a").agg(F.min("b").alias("low")), spark, "lowest")
         small = (large.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .unionByName(lowest.select("a", F.col("low").alias("b"))).distinct())
         links = materialize(small, spark, "links")

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import (containment, language_id, license_scan, packing, quality_model, repetition, secret_scan, simhash,
-                         substring_dedup, toxicity)
+from rowtide.llm import (containment, language_id, license_scan, minhash, packing, quality_model, ranked_search, repetition,
+                         secret_scan, simhash, substring_dedup, toxicity)
 from rowtide.llm.samples import bucket
 from rowtide.sources.tables import read_table
 
@@ -53,6 +53,17 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def documents_like_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that resemble each benchmark item most, to judge what else may have leaked."""
+    return ranked_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of near copies by shared word sequences, and whether it is the one to keep."""
+    groups = minhash.near_duplicates(read_table(spark, root, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def licenses(spark: SparkSession, root: str) -> DataFrame:
     """Which documents name or contain which licenses."""
     return license_scan.scan_licenses(read_table(spark, root, "documents"))
