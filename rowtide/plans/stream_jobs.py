@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators import changelog as cl
-from rowtide.operators.decode import row_struct
 from rowtide.operators.lake import all_null
 from rowtide.plans.common import DATABASE, SCHEMA, TABLES, registry, topic, topics
 from rowtide.session import new_job_dir
-from rowtide.sources.registry import topic_name
+from rowtide.sources.registry import SchemaRegistry, topic_name
 from rowtide.sources.tables import read_table, stream_table
 from rowtide.streaming import ingest, stateful
-from rowtide.streaming.sinks import read_sink, run_available, start_append
+from rowtide.streaming.sinks import run_available
 
 ALL_TABLES = TABLES + ("audit_log",)
 
@@ -35,10 +34,8 @@ def _ingest_one(spark: SparkSession, root: str, table: str) -> DataFrame:
     reg = registry(spark, root)
     bucket = new_job_dir(spark, f"ingest_{table}")
     t = topic(table)
-    rows = ingest.lake_rows(stream_table(spark, root, "change_records"), reg, t)
-    q = start_append(rows, ingest.lake_path(bucket, t), ingest.checkpoint_path(bucket, t))
-    q.awaitTermination()
-    return read_sink(spark, ingest.lake_path(bucket, t), rows.schema)
+    ingest.run_topic_ingest(stream_table(spark, root, "change_records"), reg, t, bucket)
+    return ingest.read_lake(spark, bucket, reg, t)
 
 
 def ingest_orders_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -67,20 +64,16 @@ def multi_table_ingest(spark: SparkSession, root: str) -> DataFrame:
     bucket = new_job_dir(spark, "multi_table_ingest")
     wanted = [topic_name(DATABASE, SCHEMA, t) for t in ALL_TABLES]
     status = ingest.multi_table_ingest(spark, _topic_opener(spark, root), reg, wanted, bucket)
-    return _lake_report(spark, status, bucket)
+    return _lake_report(spark, status, bucket, reg)
 
 
-def _lake_report(spark: SparkSession, status, bucket: str) -> DataFrame:
+def _lake_report(spark: SparkSession, status, bucket: str, reg: SchemaRegistry) -> DataFrame:
     parts = []
     for s in status:
         if s.ready:
-            lake = spark.read.parquet(ingest.lake_path(bucket, s.topic))
+            lake = ingest.read_lake(spark, bucket, reg, s.topic)
             row_cols = [c for c in lake.columns if c != "ingestion_ts"]
-            all_null = F.lit(True)
-            for c in row_cols:
-                all_null = all_null & F.col(c).isNull()
-            parts.append(lake.agg(F.count(F.lit(1)).alias("lake_rows"),
-                                  F.count(F.when(all_null, 1)).alias("null_rows"))
+            parts.append(lake.agg(F.count(F.lit(1)).alias("lake_rows"), F.count_if(all_null(row_cols)).alias("null_rows"))
                          .select(F.lit(s.topic).alias("topic"), F.lit("ready").alias("status"),
                                  "lake_rows", "null_rows"))
         else:
@@ -99,9 +92,8 @@ def strict_ingest(spark: SparkSession, root: str) -> DataFrame:
     bucket = new_job_dir(spark, "strict_ingest")
     parts = []
     for o in ingest.strict_ingest(_topic_opener(spark, root), reg, topics(), bucket):
-        row = row_struct(reg, o.topic)
-        lake = spark.read.schema(row).parquet(ingest.lake_path(bucket, o.topic))
-        parts.append(lake.agg(F.count(F.lit(1)).alias("lake_rows"), F.count_if(all_null(row.names)).alias("null_rows"))
+        lake = ingest.read_lake(spark, bucket, reg, o.topic).drop("ingestion_ts")
+        parts.append(lake.agg(F.count(F.lit(1)).alias("lake_rows"), F.count_if(all_null(lake.columns)).alias("null_rows"))
                      .select(F.lit(o.topic).alias("topic"), F.lit("failed" if o.failed else "done").alias("status"),
                              F.lit(o.partition).cast("int").alias("bad_partition"),
                              F.lit(o.offset).cast("long").alias("bad_offset"), "lake_rows", "null_rows"))
@@ -113,7 +105,7 @@ def changelog_replay_batch(spark: SparkSession, root: str) -> DataFrame:
     reg = registry(spark, root)
     bucket = new_job_dir(spark, "changelog_replay_batch")
     status = ingest.land_batch(spark, read_table(spark, root, "change_records"), reg, topics(), bucket)
-    parts = [spark.read.parquet(ingest.lake_path(bucket, s.topic)).groupBy("id").count()
+    parts = [ingest.read_lake(spark, bucket, reg, s.topic).groupBy("id").count()
              .select(F.lit(s.topic).alias("topic"), "id", F.col("count").alias("rows"))
              for s in status if s.ready]
     out = parts[0]
@@ -166,10 +158,7 @@ def change_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     reg = registry(spark, root)
     job = new_job_dir(spark, "change_counts_stream")
     dec = cl.decode_topics(stream_table(spark, root, "change_records"), reg, topics())
-    counts = stateful.hourly_change_counts(cl.good(dec))
-    q = (counts.writeStream.outputMode("update").foreachBatch(stateful.write_counts(f"{job}/counts"))
-         .option("checkpointLocation", f"{job}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
+    stateful.count_changes(cl.good(dec), f"{job}/counts", f"{job}/checkpoint").awaitTermination()
     return stateful.read_counts(spark, f"{job}/counts")
 
 

@@ -4,6 +4,8 @@ For each topic: keep its records, decode each value by its header id,
 project onto the latest value schema, keep the post-change row, stamp it
 with the micro-batch processing time and append it to ``output/<topic>``
 under a bucket root, with the stream's checkpoint in ``checkpoints/<topic>``.
+Lake tables take the latest schema each time they are read, so a restart with
+more columns needs no rewrite (see ``operators.lake_table``).
 Every stage is narrow, so ingest adds no shuffle; the same plan runs in
 batch for replays.
 """
@@ -11,14 +13,18 @@ batch for replays.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowtide.operators import changelog as cl
+from rowtide.operators.decode import row_struct
+from rowtide.operators.lake_table import LakeTable
 from rowtide.sources.registry import SchemaRegistry, value_subject
 from rowtide.streaming.sinks import await_all, start_append
 
@@ -31,6 +37,20 @@ def checkpoint_path(bucket: str, topic: str) -> str:
     return f"{bucket.rstrip('/')}/checkpoints/{topic}"
 
 
+def lake_schema(registry: SchemaRegistry, topic: str) -> T.StructType:
+    """Columns of a topic's lake table in the latest registered schema."""
+    return T.StructType([*row_struct(registry, topic), T.StructField("ingestion_ts", T.TimestampType())])
+
+
+def lake_table(spark: SparkSession, bucket: str, topic: str) -> LakeTable:
+    return LakeTable(spark, lake_path(bucket, topic))
+
+
+def read_lake(spark: SparkSession, bucket: str, registry: SchemaRegistry, topic: str) -> DataFrame:
+    """A topic's whole lake table; columns that older rows lack are null there."""
+    return lake_table(spark, bucket, topic).read(lake_schema(registry, topic))
+
+
 def lake_rows(records: DataFrame, registry: SchemaRegistry, topic: str, keep=()) -> DataFrame:
     """Stamped post-change rows of one topic (batch or stream)."""
     cols = ["topic", "key", "value", *[c for c in keep if c not in ("topic", "key", "value")]]
@@ -40,9 +60,14 @@ def lake_rows(records: DataFrame, registry: SchemaRegistry, topic: str, keep=())
 
 def start_topic_ingest(records: DataFrame, registry: SchemaRegistry, topic: str, bucket: str,
                        fmt: str = "parquet", trigger: dict | None = None) -> "StreamingQuery":
-    """Start the append-only ingest of one topic into its lake table."""
-    return start_append(lake_rows(records, registry, topic), lake_path(bucket, topic),
-                        checkpoint_path(bucket, topic), fmt, query_name=None, trigger=trigger)
+    """Start the append-only ingest of one topic into its lake table.
+
+    Another format than Parquet goes through that format's own sink.
+    """
+    rows, checkpoint = lake_rows(records, registry, topic), checkpoint_path(bucket, topic)
+    if fmt != "parquet":
+        return start_append(rows, lake_path(bucket, topic), checkpoint, fmt, trigger=trigger)
+    return lake_table(records.sparkSession, bucket, topic).start_append(rows, checkpoint, trigger)
 
 
 @dataclass
@@ -106,8 +131,10 @@ def strict_ingest(open_topic: Callable[[str], DataFrame], registry: SchemaRegist
 
     Errors other than a corrupt record are raised.
     """
-    queries = {t: start_append(strict_lake_rows(open_topic(t), registry, t), lake_path(bucket, t),
-                               checkpoint_path(bucket, t)) for t in topics}
+    queries = {}
+    for t in topics:
+        rows = strict_lake_rows(open_topic(t), registry, t)
+        queries[t] = lake_table(rows.sparkSession, bucket, t).start_append(rows, checkpoint_path(bucket, t))
     outcomes = []
     for t, query in queries.items():
         try:
@@ -126,7 +153,7 @@ def land_batch(spark: SparkSession, records: DataFrame, registry: SchemaRegistry
     status = readiness(registry, topics)
     for s in status:
         if s.ready:
-            lake_rows(records, registry, s.topic).write.mode("append").parquet(lake_path(bucket, s.topic))
+            lake_table(spark, bucket, s.topic).append(lake_rows(records, registry, s.topic), f"load-{uuid.uuid4().hex}", 0)
     return status
 
 

@@ -10,7 +10,7 @@ from rowtide.operators.lake import latest_nonempty_file
 from rowtide.plans.lake_jobs import lake_retrieval_preview
 from rowtide.plans.table_jobs import create_if_absent, load_signups
 from rowtide.session import new_job_dir
-from rowtide.streaming.stateful import merge_changes, read_merged
+from rowtide.streaming.stateful import compact_counts, compact_merged, count_changes, merge_changes, read_counts, read_merged
 
 SIGNUPS = "batch_id long, line int, name string, email string"
 
@@ -52,9 +52,34 @@ def test_merged_table_survives_a_new_checkpoint(spark):
     for run in (1, 2):
         spark.createDataFrame([("c", run, run, None, run, (run, f"v{run}"))], schema).write.parquet(f"{job}/in{run}")
         merge_changes(spark.readStream.schema(schema).parquet(f"{job}/in{run}"), f"{job}/table", f"{job}/checkpoint{run}").awaitTermination()
+        assert read_merged(spark, f"{job}/table").count() == run
+        compact_merged(spark, f"{job}/table")
     assert sorted(tuple(r) for r in read_merged(spark, f"{job}/table").collect()) == [(1, "v1"), (2, "v2")]
 
 
+def test_compacting_keeps_deletes(spark):
+    job = new_job_dir(spark, "test")
+    schema = "op string, lsn long, offset long, before_id long, after_id long, after struct<id:long,v:string>"
+    arrivals = [[("c", 1, 1, None, 7, (7, "old")), ("d", 5, 5, 7, None, None)], [("u", 3, 3, None, 7, (7, "late"))]]
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, schema).write.parquet(f"{job}/in/arrival={i}")
+        stream = spark.readStream.schema(schema).parquet(f"{job}/in/arrival=*")
+        merge_changes(stream, f"{job}/table", f"{job}/checkpoint").awaitTermination()
+        compact_merged(spark, f"{job}/table")
+    assert read_merged(spark, f"{job}/table").count() == 0
+
+
+def test_counts_of_two_checkpoints_are_added_up(spark):
+    job = new_job_dir(spark, "test")
+    for run, hours in ((1, [0, 0, 1]), (2, [0, 2])):
+        rows = [("t", "c", h * 3_600_000) for h in hours]
+        spark.createDataFrame(rows, "topic string, op string, ts_ms long").write.parquet(f"{job}/in{run}")
+        stream = spark.readStream.schema("topic string, op string, ts_ms long").parquet(f"{job}/in{run}")
+        count_changes(stream, f"{job}/counts", f"{job}/checkpoint{run}").awaitTermination()
+        compact_counts(spark, f"{job}/counts")
+    assert sorted((r.window_start.hour, r.events) for r in read_counts(spark, f"{job}/counts").collect()) == [(0, 3), (1, 1), (2, 1)]
+
+
 def test_newest_file_with_rows(spark, tmp_path):
     folder = tmp_path / "lake table"
     spark.range(7).coalesce(1).write.parquet(str(folder))
