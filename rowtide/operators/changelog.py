@@ -7,6 +7,10 @@ All of these are narrow (no shuffle) except :func:`distinct_records`.
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +35,31 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(int(tasks)) if tasks else df
 
 
-def changelog_scan(records: DataFrame, topics) -> DataFrame:
-    """Records of the given topics (exact names), as one stream or table."""
-    return records.where(F.col("topic").isin(list(topics)))
+def changelog_scan(records: DataFrame, topics, starting: dict | None = None, ending: dict | None = None) -> DataFrame:
+    """Records of the given topics (exact names), as one stream or table.
+
+    ``starting`` and ``ending`` map (topic, partition) to the first offset to
+    read and the first not to read; with ``starting``, partitions that it
+    doesn't name are not read.  Spark skips files and row groups outside.
+    """
+    wanted = records.where(F.col("topic").isin(list(topics)))
+    place = lambda at: (F.col("topic") == at[0]) & (F.col("partition") == at[1])
+    if starting is not None:
+        wanted = wanted.where(reduce(or_, [place(at) & (F.col("offset") >= first) for at, first in starting.items()], F.lit(False)))
+    for at, end in (ending or {}).items():
+        wanted = wanted.where(~place(at) | (F.col("offset") < end))
+    return wanted
+
+
+def offsets_at(records: DataFrame, topics, instant: datetime) -> dict:
+    """The first offset of each (topic, partition) whose record is stamped at or after ``instant``.
+
+    One number for each partition of the broker.  Later offsets may be stamped
+    earlier, and a partition without such a record is left out.
+    """
+    found = (changelog_scan(records, topics).where(F.col("timestamp") >= F.lit(instant))
+             .groupBy("topic", "partition").agg(F.min("offset").alias("first")))
+    return {(r.topic, r.partition): r.first for r in found.collect()}
 
 
 def topic_route(records: DataFrame, topic: str) -> DataFrame:

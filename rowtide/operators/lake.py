@@ -8,12 +8,16 @@ A lake table is an append-only history of post-change rows with
 
 from __future__ import annotations
 
+from datetime import date
+from typing import NamedTuple
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.time import local_date
+from rowtide.functions.time import local_date, local_day_bounds
 from rowtide.operators.sequence import consecutive_numbers
 
 ROW_COLUMNS = ("id", "customer_id", "product_id", "quantity", "note")
@@ -61,32 +65,74 @@ def by_recency(files: DataFrame, materialize=None) -> DataFrame:
     return ranked.select("path", "modificationTime", F.col("rank").cast("long").alias("rank"))
 
 
-def newest_file_with_rows(spark: SparkSession, path: str, schema, first_batch: int = 4) -> str | None:
-    """The newest readable file with rows under ``path``, as a path to read; None if there is none.
+class NewestFile(NamedTuple):
+    """The newest file with rows, as a path to read (None if there is none), and the newer ones without."""
+
+    path: str | None
+    passed_over: list[str]
+
+
+def newest_file_with_rows(spark: SparkSession, path: str, schema, first_batch: int = 4) -> NewestFile:
+    """Find the newest readable file with rows under ``path``.
 
     Files are tried newest first in growing batches until a batch holds a file
     with rows; corrupt files drop out.  Only row counts are read.
     """
-    files = list_files(spark, path).where(F.col("length") > 0).orderBy(F.desc("modificationTime"), "path")
+    files = list_files(spark, path).orderBy(F.desc("modificationTime"), "path")
     reader = spark.read.schema(schema).option("ignoreCorruptFiles", "true")
-    seen, batch = 0, first_batch
-    while chunk := [unquote(r["path"]) for r in files.offset(seen).limit(batch).collect()]:
-        counts = reader.parquet(*chunk).select("_metadata.file_path").distinct().collect()
+    passed, batch = [], first_batch
+    while chunk := files.offset(len(passed)).limit(batch).collect():
+        names = {unquote(r["path"]): r["length"] for r in chunk}
+        filled = [n for n, length in names.items() if length]
+        counts = reader.parquet(*filled).select("_metadata.file_path").distinct().collect() if filled else []
         with_rows = {unquote(r["file_path"]).replace("file:///", "file:/") for r in counts}
-        for file in chunk:
+        for file in names:
             if file.replace("file:///", "file:/") in with_rows:
-                return file
-        seen += len(chunk)
+                return NewestFile(file, passed)
+            passed.append(file)
         batch *= 2
-    return None
+    return NewestFile(None, passed)
+
+
+def is_readable(spark: SparkSession, file: str, schema) -> bool:
+    """Whether Spark can read the Parquet file to its end."""
+    try:
+        spark.read.schema(schema).option("ignoreCorruptFiles", "false").parquet(file).count()
+    except (PySparkException, Py4JJavaError):
+        return False
+    return True
 
 
 def latest_nonempty_file(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows of the newest readable file with rows under ``path``; empty, in the table's ``schema``, if none."""
-    file = newest_file_with_rows(spark, path, schema)
+    file = newest_file_with_rows(spark, path, schema).path
     return spark.createDataFrame([], schema) if file is None else spark.read.schema(schema).parquet(file)
 
 
+DAY = "ingest_date"
+
+
+def write_by_day(lake: DataFrame, path: str, zone: str) -> None:
+    """Write a lake table with one folder for each local day of ``ingestion_ts``.
+
+    The rows are dealt out by time, so that a task writes few days and a day
+    with very many rows is written by several tasks.
+    """
+    (lake.withColumn(DAY, local_date("ingestion_ts", zone)).repartitionByRange(DAY, "ingestion_ts", F.xxhash64(*lake.columns))
+     .write.partitionBy(DAY).parquet(path))
+
+
+def ingested_on(lake: DataFrame, day: date, zone: str) -> DataFrame:
+    """Rows ingested during one local calendar day.
+
+    In a table that is written by day only that day's folder is read; in any
+    other, Spark skips the row groups outside the day.
+    """
+    start, end = local_day_bounds(day, zone)
+    rows = lake.where((F.col("ingestion_ts") >= F.lit(start)) & (F.col("ingestion_ts") < F.lit(end)))
+    return rows.where(F.col(DAY) == F.lit(day)) if DAY in lake.columns else rows
+
+
 def preview(lake: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` most recently ingested rows with ``rank`` 1..n.
 

@@ -74,15 +74,19 @@ class LakeTable:
             rows = rows.where(~F.col("_metadata.file_name").isin(replaced))
         return rows.select(*schema.names, *([F.col("_metadata.file_name").alias(file)] if file else []))
 
-    def append(self, rows: DataFrame, stream: str, batch: int, **counts: Column) -> dict:
-        """Land ``rows`` as a stream's batch, unless it is there already; returns ``counts`` taken of the rows on their way."""
-        folder = f"{self.path}/stream={stream}/batch={batch}"
+    def append(self, rows: DataFrame, stream: str, batch: int, counts: dict[str, Column] | None = None,
+               columns: list[str] | None = None) -> dict:
+        """Land ``rows`` as a stream's batch, unless it is there already; returns ``counts`` taken of the rows on their way.
+
+        With ``columns`` only these are landed; the counts may use the others too.
+        """
+        folder, counts = f"{self.path}/stream={stream}/batch={batch}", counts or {}
         if self._exists(folder):
             return rows.agg(*[c.alias(k) for k, c in counts.items()]).first().asDict() if counts else {}
         seen = Observation()
         if counts:
             rows = rows.observe(seen, *[c.alias(k) for k, c in counts.items()])
-        self._write(rows, stream, batch)
+        self._write(rows.select(*columns or rows.columns), stream, batch)
         return seen.get if counts else {}
 
     def _write(self, rows: DataFrame, stream: str, batch: int) -> None:

@@ -42,6 +42,26 @@ def current_state(decoded: DataFrame, before_ms: int | None = None) -> DataFrame
     return last.where(F.col("op") != "d").select("after.*")
 
 
+def with_snapshot(events: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Current rows from a snapshot read in chunks and the changes logged meanwhile, as keyed last entries.
+
+    ``events`` are good keyed events (``row_key``, ``lsn``, ``offset``, ``op``,
+    ``after``).  ``chunks`` holds ``row_key``, ``after`` and ``read_lsn``, the
+    log position that the row was read at and whose changes it shows.  The
+    newest entry of a key wins, whatever the order in which chunks and changes
+    arrive and however often.  An entry that was in the log when its chunk was
+    read counts as the log's.  Returns ``row_key``, ``op``, ``after`` and
+    ``origin``, log or snapshot; deleted rows stay with op d.
+    """
+    logged = events.select("row_key", "lsn", "offset", "op", "after", F.lit(True).alias("logged"))
+    read = chunks.select("row_key", F.col("read_lsn").alias("lsn"), F.lit(None).cast("long").alias("offset"), F.lit("r").alias("op"), "after",
+                         F.lit(False).alias("logged"))
+    newest = F.max_by(F.struct("op", "after"), F.struct("lsn", "offset"))
+    return (logged.unionByName(read).where(F.col("row_key").isNotNull()).groupBy("row_key")
+            .agg(newest.alias("_last"), F.bool_or("logged").alias("_logged"))
+            .select("row_key", "_last.*", F.when(F.col("_logged"), "log").otherwise("snapshot").alias("origin")))
+
+
 def validity_history(decoded: DataFrame) -> DataFrame:
     """One row per non-delete version with ``valid_from``/``valid_to``.
 

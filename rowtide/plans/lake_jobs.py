@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.time import LAKE_ZONE, local_date, local_day_bounds, local_time
+from rowtide.functions.time import LAKE_ZONE, local_time
 from rowtide.operators import lake
 from rowtide.session import materialize, new_job_dir
 from rowtide.sources.tables import read_table
@@ -36,10 +36,8 @@ RANGE_DAY = _dt.date(2025, 10, 26)
 
 
 def ingestion_range(spark: SparkSession, root: str, day: _dt.date = RANGE_DAY) -> DataFrame:
-    """Lake rows ingested during one local calendar day (a half-open instant range)."""
-    start, end = local_day_bounds(day, LAKE_ZONE)
-    ts = F.col("ingestion_ts")
-    return _lake(spark, root).where((ts >= F.lit(start)) & (ts < F.lit(end)))
+    """Lake rows ingested during one local calendar day."""
+    return lake.ingested_on(_lake(spark, root), day, LAKE_ZONE).drop(lake.DAY)
 
 
 def ingestion_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -65,10 +63,8 @@ def lake_latest_per_id(spark: SparkSession, root: str) -> DataFrame:
 def lake_partition_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the lake table with one folder per local ingestion day; count per day."""
     path = f"{new_job_dir(spark, 'lake_partition_by_day')}/orders"
-    (_lake(spark, root).withColumn("ingest_date", local_date("ingestion_ts", LAKE_ZONE))
-     .write.partitionBy("ingest_date").parquet(path))
-    back = spark.read.parquet(path)
-    return back.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("rows"))
+    lake.write_by_day(_lake(spark, root), path, LAKE_ZONE)
+    return spark.read.parquet(path).groupBy(lake.DAY).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def lake_files(spark: SparkSession, root: str) -> DataFrame:
@@ -92,13 +88,21 @@ def latest_nonempty_file(spark: SparkSession, table_path: str, schema) -> DataFr
     return lake.latest_nonempty_file(spark, table_path, schema)
 
 
-def lake_retrieval_preview(spark: SparkSession, table_path: str, schema, n: int = 5) -> DataFrame:
-    """List a lake table's files newest first; first ``n`` rows of the newest non-empty one."""
-    file = lake.newest_file_with_rows(spark, table_path, schema)
-    if file is None:
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).parquet(file)
-    return rows.withColumn("_row", F.col("_metadata.row_index")).orderBy("_row").limit(n).drop("_row")
+def lake_retrieval_preview(spark: SparkSession, table_path: str, schema, report: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows, with their ``rank``, of a lake table's newest file that has any.
+
+    Writes to ``report`` which file was shown and which newer ones were passed
+    over, newest first, as empty or unreadable.
+    """
+    found = lake.newest_file_with_rows(spark, table_path, schema)
+    states = [(f, "empty" if lake.is_readable(spark, f, schema) else "unreadable") for f in found.passed_over]
+    states += [(found.path, "shown")] if found.path else []
+    spark.createDataFrame([(i, *s) for i, s in enumerate(states, 1)], "rank int, path string, state string").coalesce(1).write.json(report)
+    if found.path is None:
+        return spark.createDataFrame([], schema).select(F.lit(0).alias("rank"), "*")
+    place = F.col("_metadata.row_index")
+    return (spark.read.schema(schema).parquet(found.path).select((place + 1).cast("int").alias("rank"), *schema.names)
+            .where(F.col("rank") <= n))
 
 
 # Reference SQL (DuckDB) of the results above, over the tables as views.

@@ -11,6 +11,7 @@ from rowtide.functions.time import local_date, local_instant
 from rowtide.operators import changelog as cl
 from rowtide.operators import state
 from rowtide.plans.common import records, registry, topic
+from rowtide.session import materialize
 
 
 def _decoded(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -43,6 +44,12 @@ def orders_as_of(spark: SparkSession, root: str, as_of: _dt.datetime = AS_OF_LOC
     return state.current_state(_decoded(spark, root, "orders"), before_ms=ms)
 
 
+def merged_snapshot(events: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The current table from chunks read while it went on changing, written, with where each row comes from."""
+    last = state.with_snapshot(events, chunks).where(F.col("op") != "d")
+    return materialize(last.select("after.*", "origin"), events.sparkSession, "merged-snapshot")
+
+
 def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Validity-interval history of customers, one row per version."""
     return state.validity_history(_decoded(spark, root, "customers"))

@@ -8,15 +8,19 @@ trigger instead.
 
 from __future__ import annotations
 
+import datetime as _dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.functions.time import local_instant
 from rowtide.operators import changelog as cl
+from rowtide.operators.erasure import erase
 from rowtide.operators.lake import all_null
+from rowtide.operators.state import last_per_key
 from rowtide.plans.common import DATABASE, SCHEMA, TABLES, registry, topic, topics
-from rowtide.session import new_job_dir
+from rowtide.session import materialize, new_job_dir
 from rowtide.sources.registry import SchemaRegistry, topic_name
 from rowtide.sources.tables import read_table, stream_table
 from rowtide.streaming import ingest, stateful
@@ -86,6 +90,55 @@ def _lake_report(spark: SparkSession, status, bucket: str, reg: SchemaRegistry)
     return out
 
 
+def ingest_and_merge(records: DataFrame, reg: SchemaRegistry, t: str, bucket: str) -> DataFrame:
+    """Land what a topic's stream has now, then merge the small files of its lake table; returns the table."""
+    spark = records.sparkSession
+    table = ingest.lake_table(spark, bucket, t)
+    ingest.start_topic_ingest(records, reg, t, bucket).awaitTermination()
+    table.merge_small_files(ingest.lake_schema(reg, t))
+    return ingest.read_lake(spark, bucket, reg, t)
+
+
+def customer_erasure(spark: SparkSession, root: str) -> DataFrame:
+    """Land the customers history and erase the personal data of customers whose last change is a delete."""
+    reg = registry(spark, root)
+    bucket, t = new_job_dir(spark, "customer_erasure"), topic("customers")
+    schema = ingest.lake_schema(reg, t)
+    table = ingest.lake_table(spark, bucket, t)
+    rows = ingest.lake_rows(stream_table(spark, root, "change_records"), reg, t)
+    table.start_append(rows, ingest.checkpoint_path(bucket, t)).awaitTermination()
+    changes = cl.good(cl.decode_topic(read_table(spark, root, "change_records"), reg, t)).withColumn("row_key", cl.event_key())
+    deleted = last_per_key(changes, carry=("op",)).where("op = 'd'").select(F.col("row_key").alias("id"))
+    erase(table, schema, materialize(deleted, spark, "deleted-customers"), [c for c in schema.names if c not in ("id", "ingestion_ts")])
+    table.drop_replaced_files()
+    return table.read(schema).drop("ingestion_ts")
+
+
+ROW_COLUMNS = ("id", "name", "email", "tier", "price", "customer_id", "product_id", "quantity", "note")
+
+#: Local time from which the change topics are replayed.
+REPLAY_FROM = _dt.datetime(2025, 10, 1)
+
+
+def replay_from_time(spark: SparkSession, root: str, since: _dt.datetime = REPLAY_FROM) -> DataFrame:
+    """Land the change topics again from a local time on, into one table per topic that replaces an earlier replay."""
+    found = replay_into(spark, root, new_job_dir(spark, "replay_from_time"), local_instant(since))
+    return found.select("topic", "partition", "offset", *ROW_COLUMNS)
+
+
+def replay_into(spark: SparkSession, root: str, bucket: str, since: _dt.datetime) -> DataFrame:
+    """Land what the change topics hold from an instant on in the lake under ``bucket``; returns it with its positions."""
+    reg, recs = registry(spark, root), read_table(spark, root, "change_records")
+    wanted = cl.changelog_scan(recs, topics(), starting=cl.offsets_at(recs, topics(), since))
+    parts = []
+    for t in topics():
+        rows = cl.after_image(cl.decode_topic(wanted, reg, t), keep=("topic", "partition", "offset"))
+        table = ingest.lake_table(spark, bucket, t)
+        table.replace(table.files(), rows)
+        parts.append(table.read(rows.schema))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def strict_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Land the topics in strict mode and report which ones a corrupt value stopped, and where."""
     reg = registry(spark, root)

@@ -16,15 +16,18 @@ import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.operators import changelog as cl
 from rowtide.operators.decode import row_struct
-from rowtide.operators.lake_table import LakeTable
+from rowtide.operators.lake import all_null
+from rowtide.operators.lake_table import LakeTable, stream_id
 from rowtide.sources.registry import SchemaRegistry, value_subject
 from rowtide.streaming.sinks import await_all, start_append
 
@@ -59,7 +62,7 @@ def lake_rows(records: DataFrame, registry: SchemaRegistry, topic: str, keep=())
 
 
 def start_topic_ingest(records: DataFrame, registry: SchemaRegistry, topic: str, bucket: str,
-                       fmt: str = "parquet", trigger: dict | None = None) -> "StreamingQuery":
+                       fmt: str = "parquet", trigger: dict | None = None) -> StreamingQuery:
     """Start the append-only ingest of one topic into its lake table.
 
     Another format than Parquet goes through that format's own sink.
@@ -70,6 +73,44 @@ def start_topic_ingest(records: DataFrame, registry: SchemaRegistry, topic: str,
     return lake_table(records.sparkSession, bucket, topic).start_append(rows, checkpoint, trigger)
 
 
+TRACE = "topic string, rows long, null_rows long, ingestion_ts timestamp, first_record timestamp, last_record timestamp"
+
+
+def start_traced_ingest(records: DataFrame, registry: SchemaRegistry, topic: str, bucket: str, trigger: dict | None = None) -> StreamingQuery:
+    """As ``start_topic_ingest``, and tell of each micro-batch what it has landed (see ``read_trace``).
+
+    The rows are counted while they are written, so nothing is read again.  The
+    trace is kept by micro-batch like the rows themselves: one that is repeated
+    after a crash is told of once.
+    """
+    spark, checkpoint = records.sparkSession, checkpoint_path(bucket, topic)
+    columns = lake_schema(registry, topic).names
+    lake, trace = lake_table(spark, bucket, topic), LakeTable(spark, f"{bucket.rstrip('/')}/trace/{topic}")
+
+    def land(rows: DataFrame, batch: int) -> None:
+        stream = stream_id(rows.sparkSession, checkpoint)
+        seen = lake.append(rows, stream, batch, {
+            "rows": F.count(F.lit(1)), "null_rows": F.count_if(all_null([c for c in columns if c != "ingestion_ts"])),
+            "ingestion_ts": F.max("ingestion_ts"), "first_record": F.min("timestamp"), "last_record": F.max("timestamp")}, columns)
+        if seen["rows"]:
+            trace.append(spark.createDataFrame([{"topic": topic, **seen}], TRACE), stream, batch)
+
+    return (lake_rows(records, registry, topic, keep=("timestamp",)).writeStream.foreachBatch(land)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+
+
+def read_trace(spark: SparkSession, bucket: str, topics) -> DataFrame:
+    """One row per topic and micro-batch that landed rows: how many, how many all null, their stamp, and their records' broker times."""
+    schema = spark.createDataFrame([], TRACE).schema
+    return reduce(DataFrame.unionByName, [LakeTable(spark, f"{bucket.rstrip('/')}/trace/{t}").read(schema) for t in topics])
+
+
+def read_lakes(spark: SparkSession, bucket: str, registry: SchemaRegistry, topics) -> DataFrame:
+    """The lake tables of several topics as one, with ``topic``; columns that a topic lacks are null."""
+    tables = [read_lake(spark, bucket, registry, t).select(F.lit(t).alias("topic"), "*") for t in topics]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
 @dataclass
 class TopicStatus:
     topic: str

@@ -29,7 +29,7 @@ def test_new_columns_are_null_in_old_rows(spark, table):
 
 def test_a_batch_lands_once_and_is_counted_both_times(spark, table):
     for _ in range(2):
-        assert table.append(spark.range(5), "a", 0, n=F.count(F.lit(1)), top=F.max("id")) == {"n": 5, "top": 4}
+        assert table.append(spark.range(5), "a", 0, {"n": F.count(F.lit(1)), "top": F.max("id")}) == {"n": 5, "top": 4}
     assert table.read(OLD).count() == 5
 
 

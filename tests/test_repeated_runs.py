@@ -1,12 +1,13 @@
 """Jobs that run again on tables they have written before; all rows are made up for the tests."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from rowtide.functions.time import local_hour, local_time
-from rowtide.operators.lake import latest_nonempty_file
+from rowtide.operators.lake import ingested_on, latest_nonempty_file, write_by_day
 from rowtide.plans.lake_jobs import lake_retrieval_preview
 from rowtide.plans.table_jobs import create_if_absent, load_signups
 from rowtide.session import new_job_dir
@@ -89,9 +90,26 @@ def test_newest_file_with_rows(spark, tmp_path):
     for i in range(5):
         (folder / f"corrupt {i}.parquet").write_bytes(b"made-up corrupt file")
     assert latest_nonempty_file(spark, str(folder), schema).count() == 7
-    assert [r.id for r in lake_retrieval_preview(spark, str(folder), schema).collect()] == [0, 1, 2, 3, 4]
+    preview = lambda table, report: lake_retrieval_preview(spark, str(table), schema, str(tmp_path / report))
+    assert [tuple(r) for r in preview(folder, "report").collect()] == [(i + 1, i) for i in range(5)]
+    states = [r.state for r in spark.read.json(str(tmp_path / "report")).orderBy("rank").collect()]
+    assert states == ["unreadable"] * 5 + ["shown"]
     spark.range(0).write.parquet(str(tmp_path / "empty"))
-    assert lake_retrieval_preview(spark, str(tmp_path / "empty"), schema).count() == 0
+    assert preview(tmp_path / "empty", "second report").count() == 0
+    assert {r.state for r in spark.read.json(str(tmp_path / "second report")).collect()} == {"empty"}
+
+
+def test_a_day_is_read_from_its_folder_alone(spark, tmp_path):
+    hours = spark.range(24 * 6).select("id", F.timestamp_seconds(1_761_264_000 + 3600 * F.col("id")).alias("ingestion_ts"))  # from 2025-10-24
+    write_by_day(hours, str(tmp_path / "lake"), "Europe/Warsaw")
+    day = dt.date(2025, 10, 26)  # of 25 hours
+    expected = sorted(r.id for r in ingested_on(hours, day, "Europe/Warsaw").collect())
+    assert len(expected) == 25
+    for file in (tmp_path / "lake").glob("*/*.parquet"):
+        if f"ingest_date={day}" not in str(file):
+            file.write_bytes(b"made-up rest of a file")
+    table = spark.read.schema("id long, ingestion_ts timestamp, ingest_date date").parquet(str(tmp_path / "lake"))
+    assert sorted(r.id for r in ingested_on(table, day, "Europe/Warsaw").collect()) == expected
 
 
 def test_wall_time_does_not_depend_on_the_session_zone(spark):
