@@ -38,13 +38,13 @@ def tokenized(df: DataFrame, ranks: bytes, id: str, text: str, source: str, end_
     the task and ``before`` how many tokens of the queue precede in that task.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, row, filled = encoding(ranks), TaskContext.get().partitionId(), 0, {}
+        part, row, filled = TaskContext.get().partitionId(), 0, {}
         kind = _id_type(ranks)
         for batch in batches:
             for piece in slices(batch, "text"):
                 ids, n, before = [], [], []
                 for text_, queue in zip(piece.column("text").to_pylist(), piece.column("queue").to_pylist()):
-                    found = token_ids(tokenizer, text_ or "")
+                    found = token_ids(ranks, text_ or "")
                     found.append(end_id)
                     ids.append(np.array(found, kind).tobytes())
                     n.append(len(found))

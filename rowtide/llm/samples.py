@@ -18,4 +18,5 @@ def labelled(df: DataFrame, labels: DataFrame, label: str, usable: Column, most:
     """
     drawn = (labels.where(usable & F.col(label).isNotNull()).select(F.col(id).alias("drawn"), F.col(label).cast("double").alias("label"))
              .distinct().orderBy(F.xxhash64("drawn"), "drawn").limit(most))
-    return df.join(F.broadcast(drawn), df[id] == drawn["drawn"]).select(df[text].alias("text"), "label")
+    texts = df.select(df[id].alias("id"), df[text].alias("text"))
+    return texts.join(F.broadcast(drawn), F.col("id") == F.col("drawn")).select("text", "label")

@@ -35,6 +35,9 @@ WINDOW_WORDS = 50
 #: Different passages with one anchor that a task puts into one automaton; more are compared by their windows' hashes.
 SHARD_PASSAGES = 2048
 
+#: See _join_frequent.
+FREQUENT = 4096
+
 _SPANS = "doc long, start int, end int"
 
 
@@ -98,23 +101,36 @@ class SuffixAutomaton:
 
 def _earlier_windows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """The spans of the passages in a shard that windows of earlier documents' passages cover."""
-    doc, start = (batch.column(c).to_pylist() for c in ("doc", "start"))
+    doc, starts = (batch.column(c).to_pylist() for c in ("doc", "starts"))
     sequences = [np.frombuffer(w, np.int64).tolist() for w in batch.column("words").to_pylist()]
     automaton, found = SuffixAutomaton(), []
     for i in sorted(range(len(doc)), key=doc.__getitem__):
         automaton.add(sequences[i], doc[i])
-    for d, s, sequence in zip(doc, start, sequences):
-        for at, owner in automaton.first_owners(sequence, window):
-            if owner < d:
-                if found and found[-1][0] == d and found[-1][1] <= s + at <= found[-1][2]:
-                    found[-1][2] = s + at + window
-                else:
-                    found.append([d, s + at, s + at + window])
+    for d, places, sequence in zip(doc, starts, sequences):
+        earlier = [at for at, owner in automaton.first_owners(sequence, window) if owner < d]
+        for start in (s + at for s in places for at in earlier):
+            if found and found[-1][0] == d and found[-1][1] <= start <= found[-1][2]:
+                found[-1][2] = start + window
+            else:
+                found.append([d, start, start + window])
     columns = list(zip(*found)) or [[], [], []]
     return pa.record_batch([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.int32())],
                            names=["doc", "start", "end"])
 
 
+def _join_frequent(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Join ``rows`` with a written table that has each of their keys once and counts its rows as ``n``.
+
+    A key with more than a share of 1 / FREQUENT of all rows would fill a task
+    of its own.  There are fewer than FREQUENT such keys, so they are sent to
+    every task, and only the other rows are shuffled.
+    """
+    total = table.agg(F.sum("n")).first()[0] or 0
+    often = F.broadcast(table.where(F.col("n") * FREQUENT > total))
+    seldom = table.where(F.col("n") * FREQUENT <= total)
+    return rows.join(often, keys).unionByName(rows.join(often, keys, "left_anti").join(seldom, keys)).drop("n")
+
+
 def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS, shard: int = SHARD_PASSAGES) -> DataFrame:
     """Word ranges (doc, start, end) that windows cover which also start in a smaller doc; they may overlap.
 
@@ -129,14 +145,13 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS, shard: int
                                names=["doc", "start", "end", "anchor", "content"])
 
     found = map_texts(documents, "text", cut, f"{_SPANS}, anchor long, content long")
-    shared = (found.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-              .where("first < last").select("anchor"))
-    shared = materialize(shared, spark, "shared-anchors")  # a join can't split a frequent anchor beside its aggregate
-    found = materialize(found.join(shared, "anchor"), spark, "shared-passages")
+    shared = (found.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.count(F.lit(1)).alias("n"))
+              .where("low < high").select("anchor", "n"))
+    found = materialize(_join_frequent(found, materialize(shared, spark, "shared-anchors"), ["anchor"]), spark, "shared-passages")
 
     # All of a passage's windows start in the first document that has the whole passage.
-    forms = materialize(found.groupBy("anchor", "content").agg(F.min("doc").alias("first")), spark, "passage-forms")
-    copies = found.join(forms, ["anchor", "content"]).where("doc > first").select("doc", "start", "end")
+    forms = materialize(found.groupBy("anchor", "content").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n")), spark, "passage-forms")
+    copies = _join_frequent(found, forms, ["anchor", "content"]).where("doc > first").select("doc", "start", "end")
 
     # That first document may still share windows with other forms of the passage.
     varied = (forms.groupBy("anchor").agg(F.count(F.lit(1)).alias("forms")).where("forms > 1")
@@ -151,22 +166,26 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS, shard: int
         p = anchored_passages(each, hashes, window)
         content = p.content.view(np.int64).tolist()
         frequent = [{w["content"]: w["frequent"] for w in ws} for ws in batch.column("wanted").to_pylist()]
-        rows = [i for i, (d, c) in enumerate(zip(p.doc.tolist(), content)) if c in frequent[d]]
+        places: dict[tuple[int, int], list[int]] = {}  # a document's equal passages make one row
+        for i, place in enumerate(zip(p.doc.tolist(), content)):
+            if place[1] in frequent[place[0]]:
+                places.setdefault(place, []).append(i)
+        rows = [same[0] for same in places.values()]
         doc = p.doc[rows]
         begin, end = each.first[doc] + p.start[rows], each.first[doc] + p.end[rows]
         at = np.arange(max(0, len(hashes) - window + 1))
         windows = range_hashes(hashes, at, at + window).view(np.int64)
-        by_window = [frequent[d][content[i]] for d, i in zip(doc.tolist(), rows)]
-        ranges = list(zip(begin.tolist(), end.tolist(), by_window))
+        ranges = [(a, b, frequent[d][c]) for a, b, (d, c) in zip(begin.tolist(), end.tolist(), places)]
         return pa.record_batch(
-            [batch.column("doc").take(pa.array(doc)), pa.array(p.start[rows].astype(np.int32)), pa.array(p.anchor[rows].view(np.int64)),
+            [batch.column("doc").take(pa.array(doc)), pa.array([p.start[same] for same in places.values()], pa.list_(pa.int32())),
+             pa.array(p.anchor[rows].view(np.int64)),
              pa.array([None if w else hashes[a:b].tobytes() for a, b, w in ranges], pa.binary()),
              pa.array([windows[a:b - window + 1] if w else None for a, b, w in ranges], pa.list_(pa.int64()))],
-            names=["doc", "start", "anchor", "words", "windows"])
+            names=["doc", "starts", "anchor", "words", "windows"])
 
     # Both ways of comparing read these rows, and finding them reads all texts.
     forms_text = materialize(map_texts(documents.join(wanted, "doc"), "text", worded,
-                                       "doc long, start int, anchor long, words binary, windows array<long>"), spark, "passage-words")
+                                       "doc long, starts array<int>, anchor long, words binary, windows array<long>"), spark, "passage-words")
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches):
@@ -177,16 +196,16 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS, shard: int
                 yield _earlier_windows(batch.slice(at, to - at), window)
                 at = to
 
-    few = (forms_text.where("words is not null").select("anchor", "doc", "start", "words")
+    few = (forms_text.where("words is not null").select("anchor", "doc", "starts", "words")
            .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(matched, _SPANS))
 
-    windows = (forms_text.where("windows is not null").select("doc", "start", "anchor", F.posexplode("windows").alias("at", "hash"))
-               .select("doc", (F.col("start") + F.col("at")).alias("start"), "anchor", "hash"))
-    firsts = (windows.groupBy("anchor", "hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-              .where("first < last").select("anchor", "hash", "first"))
-    firsts = materialize(firsts, spark, "first-windows")  # a join can't split a frequent window beside its aggregate
-    many = (windows.join(firsts, ["anchor", "hash"]).where("doc > first")
-            .select("doc", "start", (F.col("start") + window).alias("end")))
+    windows = forms_text.where("windows is not null").select("doc", "starts", "anchor", F.posexplode("windows").alias("at", "hash"))
+    firsts = (windows.groupBy("anchor", "hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count(F.lit(1)).alias("n"))
+              .where("first < last").select("anchor", "hash", "first", "n"))
+    firsts = materialize(firsts, spark, "first-windows")
+    many = (_join_frequent(windows, firsts, ["anchor", "hash"]).where("doc > first")
+            .select("doc", "at", F.explode("starts").alias("start"))
+            .select("doc", (F.col("start") + F.col("at")).alias("start"), (F.col("start") + F.col("at") + window).alias("end")))
     return copies.unionByName(few).unionByName(many)
 
 

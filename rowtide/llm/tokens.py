@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 
 import tiktoken
@@ -13,6 +14,10 @@ END_OF_TEXT = "<|endoftext|>"
 #: How byte-level vocabularies of this kind split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: A run of so much white space (as the pattern above has it) is encoded apart.
+LONG_RUN_CHARACTERS = 10_000
+LONG_RUN = re.compile(rf"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{LONG_RUN_CHARACTERS},}}")
+
 
 def read_ranks(spark: SparkSession, path: str) -> bytes:
     """The content of a rank file; the tasks get it from the driver and need not reach the file."""
@@ -22,6 +27,10 @@ def read_ranks(spark: SparkSession, path: str) -> bytes:
         return file.read()
 
 
+def _merges(ranks: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+
+
 @lru_cache(2)
 def encoding(ranks: bytes) -> tiktoken.Encoding:
     """The tokenizer of a rank file.
@@ -29,10 +38,35 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     Vocabularies of this kind have one special token more than the file lists,
     right after the others.
     """
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    merges = _merges(ranks)
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={END_OF_TEXT: max(merges.values()) + 1})
 
 
-def token_ids(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
-    """The ids of a text; where it holds the special token's string, that is one token."""
-    return tokenizer.encode(text, allowed_special="all") if END_OF_TEXT in text else tokenizer.encode_ordinary(text)
+@lru_cache(2)
+def _unsplit_encoding(ranks: bytes) -> tiktoken.Encoding:
+    """As ``encoding``, but the whole text is one piece."""
+    return tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=_merges(ranks), special_tokens={})
+
+
+def token_ids(ranks: bytes, text: str) -> list[int]:
+    """The ids of a text; where it holds the special token's string, that is one token.
+
+    The split pattern can't take very long runs of white space.  Such a run is
+    one piece up to its last character, which belongs to what follows, so it
+    is encoded apart.
+    """
+    tokenizer = encoding(ranks)
+    if len(text) < LONG_RUN_CHARACTERS or LONG_RUN.search(text) is None:
+        return tokenizer.encode(text, allowed_special="all") if END_OF_TEXT in text else tokenizer.encode_ordinary(text)
+    ids: list[int] = []
+    for i, part in enumerate(text.split(END_OF_TEXT)):
+        if i:
+            ids.append(tokenizer.eot_token)
+        at = 0
+        for run in LONG_RUN.finditer(part):
+            end = run.end() - (run.end() < len(part))
+            ids += tokenizer.encode_ordinary(part[at:run.start()])
+            ids += _unsplit_encoding(ranks).encode_ordinary(part[run.start():end])
+            at = end
+        ids += tokenizer.encode_ordinary(part[at:])
+    return ids

@@ -8,20 +8,32 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from rowtide.llm.packing import pack, round_robin
-from rowtide.llm.tokens import encoding, token_ids
+from rowtide.llm.tokens import token_ids
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
 TOKENIZER = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+with open(RANKS, "rb") as file:
+    VOCABULARY = file.read()
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.text(max_size=40) | st.text(alphabet="a'sé 1\n\t　,.<|endoftext|>", max_size=40))
 @example("x<|endoftext|> y <|endoftext|><|endoftext|>")
 def test_ids_are_those_of_the_published_tokenizer(text):
-    with open(RANKS, "rb") as file:
-        ours = encoding(file.read())
-    assert token_ids(ours, text) == TOKENIZER.encode(text, add_special_tokens=False).ids
+    assert token_ids(VOCABULARY, text) == TOKENIZER.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("space", [" ", "\n", " \t\u3000\xa0", "\x1c"])
+@pytest.mark.parametrize("pattern", ["{}", "a{}", "{}b", "a{}b c{}\n.{}1", "x{}<|endoftext|>{}y<|endoftext|>{}"])
+def test_long_runs_of_white_space(space, pattern):
+    text = pattern.replace("{}", space * 10_001)
+    assert token_ids(VOCABULARY, text) == TOKENIZER.encode(text, add_special_tokens=False).ids
+
+
+def test_two_million_spaces():
+    text = "a" + " " * 2_000_000 + "b"
+    assert token_ids(VOCABULARY, text) == TOKENIZER.encode(text, add_special_tokens=False).ids
 
 
 @settings(max_examples=200, deadline=None)

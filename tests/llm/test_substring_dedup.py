@@ -41,8 +41,9 @@ def test_automaton_knows_the_first_owner_of_every_window(sequences, text):
     assert list(automaton.first_owners(text, 3)) == want
 
 
-@pytest.mark.parametrize("shard", [2048, 2])
-def test_documents_equal_brute_force(spark, documents, shard):
+@pytest.mark.parametrize("shard, frequent", [(2048, 4096), (2, 3)])
+def test_documents_equal_brute_force(spark, documents, monkeypatch, shard, frequent):
+    monkeypatch.setattr(substring_dedup, "FREQUENT", frequent)
     rng = random.Random(9)
     word = lambda: rng.choice("abcdefgh") + str(rng.randrange(300))
     shared = [[word() for _ in range(rng.choice([49, 50, 51, 80, 300]))] for _ in range(12)]
@@ -74,6 +75,17 @@ def test_a_footer_below_different_texts_makes_no_large_shard(spark, documents, m
     assert got == brute_force(rows, 50)
 
 
+def test_a_repeated_word_makes_no_large_shard(spark, documents, monkeypatch):
+    def bounded(batch, window, find=substring_dedup._earlier_windows):
+        assert batch.num_rows <= 2 * 64
+        return find(batch, window)
+
+    monkeypatch.setattr(substring_dedup, "_earlier_windows", bounded)
+    rows = [(i, f"a{i} b{i} " + "word " * n + f"c{i} word") for i, n in enumerate((300, 3000, 49, 50, 800))]
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in remove_repeats(documents(rows), shard=64).collect()}
+    assert got == brute_force(rows, 50)
+
+
 def test_odd_rows(spark, documents):
     text = " ".join(f"é{i}" for i in range(60))
     rows = [(None, text), (2, text), (2, text), (3, text)]
