@@ -79,8 +79,8 @@ class Templates:
     """A block of templates, ready to be looked up in documents."""
 
     def __init__(self, texts: list[str | None], size: int = SHINGLE_WORDS, containment: float = MIN_CONTAINMENT,
-                 bands: Bands | None = None):
-        self.size, self.containment = size, containment
+                 bands: Bands | None = None, together: bool = False):
+        self.size, self.containment, self.together = size, containment, together
         self.bands = bands or choose_bands(containment)
         hashes, begins = _shingles(pa.array(texts, pa.string()), size)
         owner = np.repeat(np.arange(len(texts)), np.diff(begins))
@@ -119,10 +119,19 @@ class Templates:
                 held[:] = False
                 held[place[edges[d]:edges[d + 1]]] = True
                 last = d
-            share = held[self.place[self.begins[t]:self.begins[t + 1]]].mean()
-            if share >= self.containment:
+            own = self.place[self.begins[t]:self.begins[t + 1]]
+            share = held[own].mean()
+            if share >= self.containment and (not self.together or self._in_one_place(own, place[edges[d]:edges[d + 1]], at[edges[d]:edges[d + 1]])):
                 yield d, t, float(share)
 
+    def _in_one_place(self, own: np.ndarray, place: np.ndarray, at: np.ndarray) -> bool:
+        """Whether a passage about as long as the template has enough of its shingles."""
+        mine = np.isin(place, own)
+        place, at = place[mine], at[mine]
+        ends = np.searchsorted(at, at + len(own) + len(own) // 4 + 1)
+        return any(e - i >= self.containment * len(own) and len(np.unique(place[i:e])) >= self.containment * len(own)
+                   for i, e in enumerate(ends.tolist()))
+
     def find_best(self, column: pa.Array) -> Iterator[tuple[int, int, float]]:
         """As ``find``, but a passage counts only for the template that it matches best, not for others that resemble it."""
         for d, found in groupby(self.find(column), lambda f: f[0]):
@@ -193,7 +202,7 @@ def _blocks(templates: DataFrame, id: str, text: str, block_bytes: int) -> Itera
 
 def find_templates(df: DataFrame, templates: DataFrame, id: str = "doc_id", text: str = "text", template_id: str = "item_id",
                    template_text: str = "text", containment: float = MIN_CONTAINMENT, size: int = SHINGLE_WORDS,
-                   block_bytes: int = BLOCK_BYTES, best: bool = False) -> DataFrame:
+                   block_bytes: int = BLOCK_BYTES, best: bool = False, together: bool = False) -> DataFrame:
     """Which documents contain which templates.
 
     Returns ``id``, ``template_id`` and ``containment``, the share of the
@@ -203,7 +212,8 @@ def find_templates(df: DataFrame, templates: DataFrame, id: str = "doc_id", text
     neither contain anything nor are found.  Copies of a document each get
     their rows.  Documents are read once for each block of templates.  With
     ``best``, a passage counts only for the template of a block that it matches
-    best.
+    best; with ``together``, the shingles must lie in one passage of about the
+    template's length.
     """
     schema = f"id {df.schema[id].dataType.simpleString()}, template {templates.schema[template_id].dataType.simpleString()}, containment double"
     rows = df.select(df[id].alias("id"), df[text].alias("text"))
@@ -220,7 +230,7 @@ def find_templates(df: DataFrame, templates: DataFrame, id: str = "doc_id", text
 
         return map_texts(rows, "text", searched, schema)
 
-    parts = [search([r.id for r in block], Templates([r.text for r in block], size, containment))
+    parts = [search([r.id for r in block], Templates([r.text for r in block], size, containment, together=together))
              for block in _blocks(templates, template_id, template_text, block_bytes)]
     empty = df.sparkSession.createDataFrame([], schema)
     return reduce(DataFrame.unionByName, parts or [empty]).toDF(id, template_id, "containment")

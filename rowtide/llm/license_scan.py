@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from rowtide.llm.containment import find_templates
 
@@ -54,8 +55,20 @@ TEXTS = [
                  "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
                 "distributed with this file, You can obtain one at"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+                "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and "
+                "transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software "
+                "is furnished to do so, all subject to the following:"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
+                  "compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, "
+                  "commercial or non-commercial, and by any means."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it "
+             "and redistribute it freely, subject to the following restrictions:"),
 ]
 
+#: Texts that begin like another license: where the second is found, the first is only its beginning.
+BEGINNINGS = [("BSD-2-Clause", "BSD-3-Clause")]
+
 NOTICE_SHINGLE, NOTICE_CONTAINMENT = 2, 1.0
 
 
@@ -70,8 +83,14 @@ def scan_licenses(df: DataFrame, id: str = "doc_id", text: str = "text", notices
     texts have no row.  Copies of a document share one row for each license.
     """
     spark = df.sparkSession
-    found = [find_templates(df, spark.createDataFrame(templates, "license string, template string"), id, text, "license", "template",
-                            containment=containment, size=size, best=best)
-             for templates, size, containment, best in ((notices, NOTICE_SHINGLE, NOTICE_CONTAINMENT, False), (texts, 5, 0.8, True)) if templates]
-    both = found[0].unionByName(found[-1])
-    return both.groupBy(id, "license").agg({"containment": "max"}).toDF(id, "license", "containment")
+    def found(templates: list[tuple[str, str]], size: int, containment: float, notice: bool) -> DataFrame:
+        table = spark.createDataFrame(templates, "license string, template string")
+        return find_templates(df, table, id, text, "license", "template", containment=containment, size=size, best=not notice, together=notice)
+
+    whole = found(texts, 5, 0.8, False)
+    longer = F.create_map(*[F.lit(x) for pair in BEGINNINGS for x in pair])
+    among = Window.partitionBy(id)
+    whole = (whole.withColumn("_all", F.collect_set("license").over(among))
+             .where(~F.coalesce(F.array_contains("_all", longer[F.col("license")]), F.lit(False))).drop("_all"))
+    both = found(notices, NOTICE_SHINGLE, NOTICE_CONTAINMENT, True).unionByName(whole)
+    return both.groupBy(id, "license").agg(F.max("containment").alias("containment"))

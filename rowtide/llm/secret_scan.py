@@ -31,9 +31,11 @@ _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 # JSON and other quoted strings write line ends as backslashes and letters.
-_LINE_END = re.compile(r"\r?\n|(?:\\+r)?\\+n")
+# Lines may be indented, as in YAML.
+_LINE_END = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[ \t]*")
 # A DER sequence starts with byte 0x30, so its base64 starts with M and a letter up to P; an OpenSSH key with its name.
-_BASE64_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))(?:M[A-P]|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{20,}"
+# Encoded once more, as cluster secrets are, a key starts with the base64 of the five dashes and BEGIN.
+_BASE64_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\n))(?:M[A-P]|b3BlbnNzaC1rZXktdjE|LS0tLS1CRUdJTi)[A-Za-z0-9+/]{20,}"
                          rf"(?:(?:{_LINE_END.pattern})[A-Za-z0-9+/]+)*={{0,2}}")
 _HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30(?:[0-9A-Fa-f]{2}){30,}(?![0-9A-Fa-f])")
 # The base64 of {" and of { followed by white space.
@@ -113,6 +115,27 @@ def _decoded(text: str, url: bool = False) -> bytes | None:
         return None
 
 
+def _holds_key(data: bytes) -> bool:
+    if data.startswith(b"-----BEGIN"):
+        return any(s.kind == "key" for s in _candidates(data.decode("latin-1")))
+    return _is_private_der(data) or _is_openssh(data)
+
+
+def _key_ends(text: str) -> Iterator[int]:
+    """Where a key that starts a run of base64 lines may end; the last lines can be other text."""
+    ends = [m.start() for m in _LINE_END.finditer(text)]
+    head = _decoded(text[:8])
+    if head and head[0] == 0x30 and 0x81 <= head[1] <= 0x84:  # a DER structure tells its own length
+        size = 2 + (head[1] & 0x7F) + int.from_bytes(head[2:2 + (head[1] & 0x7F)], "big")
+        left = -(-size * 4 // 3)
+        for start, end in zip([0, *(m.end() for m in _LINE_END.finditer(text))], [*ends, len(text)]):
+            if left <= end - start:
+                yield start + left + len(text[start + left:end]) - len(text[start + left:end].lstrip("="))
+                break
+            left -= end - start
+    yield from (len(text), *ends[-1:], *ends[:1])
+
+
 def _is_token(text: str) -> bool:
     try:
         header = json.loads(_decoded(text.split(".")[0], url=True) or b"")
@@ -129,11 +152,9 @@ def _candidates(text: str) -> Iterator[Span]:
         for m in pattern.finditer(text):
             yield Span(kind, *m.span())
     for m in _BASE64_KEY.finditer(text):
-        # The last line may not belong to the key, or none but the first.
-        ends = [x.start() for x in _LINE_END.finditer(m[0])]
-        for end in dict.fromkeys([len(m[0]), *ends[-1:], *ends[:1]]):
+        for end in dict.fromkeys(_key_ends(m[0])):
             data = _decoded(_LINE_END.sub("", m[0][:end]))
-            if data and (_is_private_der(data) or _is_openssh(data)):
+            if data and _holds_key(data):
                 yield Span("key", m.start(), m.start() + end)
                 break
     for m in _HEX_KEY.finditer(text):

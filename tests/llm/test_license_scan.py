@@ -11,6 +11,17 @@ def test_notices_and_texts(spark, documents):
     assert scan_licenses(documents([])).count() == 0
 
 
+def test_licenses_that_begin_alike_and_notices_side_by_side(spark, documents):
+    start, third = dict(TEXTS)["BSD-2-Clause"], dict(TEXTS)["BSD-3-Clause"]
+    gpl = "This file is licensed under the GNU General Public License, version 3. "
+    apache = "Other parts: Licensed under the Apache License, Version 2.0 "
+    rows = [(1, f"{start} 1. Keep this notice. 2. Keep it in binary form. 3. {third}"), (2, f"{start} 1. Keep this notice."),
+            (3, gpl + "code " * 300 + apache), (4, apache + "and version 2 of the tool. " + gpl), (5, dict(TEXTS)["Unlicense"]), (6, dict(TEXTS)["BSL-1.0"])]
+    got = sorted((r.doc_id, r.license) for r in scan_licenses(documents(rows)).collect())
+    assert got == [(1, "BSD-3-Clause"), (2, "BSD-2-Clause"), (3, "Apache-2.0"), (3, "GPL-3.0"), (4, "Apache-2.0"), (4, "GPL-3.0"),
+                   (5, "Unlicense"), (6, "BSL-1.0")]
+
+
 def test_headers_of_one_family_are_told_apart(spark, documents):
     def header(what, name, version, mark):
         return (f"This {what} is free software{mark} you can redistribute it and/or modify it under the terms of the GNU {name} as published "

@@ -69,6 +69,27 @@ def test_a_key_in_a_quoted_string_has_escaped_line_ends():
     assert "key" in kinds(json.dumps(base64.encodebytes(RSA_KEY).decode() + "Then more text"))
 
 
+def test_keys_in_configuration_files():
+    for key in (RSA_KEY, WRAPPED_KEY, OPENSSH_KEY):
+        lines = base64.encodebytes(key).decode().splitlines()
+        pem = "-----BEGIN PRIVATE KEY-----\n" + "\n".join(lines) + "\n-----END PRIVATE KEY-----\n"
+        for indent in ("    ", "\t"):
+            text = "key: |\n" + "".join(indent + line + "\n" for line in pem.splitlines())
+            assert [text[s.start:s.end] for s in find_secrets(text)] == [("\n" + indent).join(lines)]
+        twice = base64.b64encode(pem.encode()).decode()
+        for text in (f"tls.key: {twice}\n", f"tls.key: {twice}\nother\nword\n"):
+            assert kinds(text) == ["key"] and (twice[:-4] not in redact(text))
+    assert kinds("x: " + base64.b64encode(b"-----BEGIN CERTIFICATE-----\nmade up\n-----END").decode()) == []
+
+
+def test_an_unpadded_key_before_one_word_lines():
+    for extra in range(3):
+        key = der(0x30, der(2, b"\0"), *INTEGERS[:7], der(2, bytes([7] * (60 + extra))))
+        encoded = base64.b64encode(key).decode().rstrip("=")
+        text = f"{encoded}\nregards\nsomebody\n"
+        assert [text[s.start:s.end] for s in find_secrets(text)] == [encoded]
+
+
 def test_signed_tokens_need_a_header():
     tail = f".{url64(b'{}')}.{url64(b'signature')}"
     assert "token" in kinds(url64(json.dumps({"alg": "HS256"}).encode()) + tail)
