@@ -78,6 +78,62 @@ def validity_history(decoded: DataFrame) -> DataFrame:
                     "lsn"))
 
 
+def daily_states(events: DataFrame, day: Column) -> DataFrame:
+    """From which day on each key has which state: ``row_key``, ``day``, ``until`` (null: to this day), ``op``, ``after``.
+
+    The state at a day's end is the key's event with the highest log position
+    among those committed by then; ``day`` is an event's local day of commit.
+    Events are first reduced to the last of each key and day, so a hot key has
+    as many rows as there are days.
+    """
+    order = F.struct("lsn", "offset")
+    days = (events.withColumn("day", day).groupBy("row_key", "day")
+            .agg(F.max(order).alias("at"), F.max_by(F.struct("op", "after"), order).alias("state")))
+    by_day = Window.partitionBy("row_key").orderBy("day")
+    before = F.max("at").over(by_day.rowsBetween(Window.unboundedPreceding, -1))  # a later log position may be committed on an earlier day
+    return (days.withColumn("before", before).where(F.col("before").isNull() | (F.col("at") > F.col("before")))
+            .select("row_key", "day", F.lead("day").over(by_day).alias("until"), "state.*"))
+
+
+def running_totals(states: DataFrame, customer: str, amount: str) -> DataFrame:
+    """Existing rows, their summed ``amount`` and their distinct ``customer`` values at the end of every day.
+
+    Each state adds its share on its first day and takes it back on the day
+    that ends it, so days are summed up once, whatever the number of rows.
+    """
+    live = states.where(F.col("op") != "d").select("day", "until", F.col("after").getField(customer).alias("customer"),
+                                                   F.coalesce(F.col("after").getField(amount), F.lit(0)).cast("long").alias("amount"))
+    change = lambda at, sign: live.where(F.col(at).isNotNull()).select(F.col(at).alias("day"), "customer", F.lit(sign).alias("rows"),
+                                                                      (F.col("amount") * sign).alias("amount"))
+    changes = (change("day", 1).unionByName(change("until", -1)).groupBy("customer", "day")
+               .agg(F.sum("rows").alias("rows"), F.sum("amount").alias("amount")))
+    own = Window.partitionBy("customer").orderBy("day")
+    held = F.sum("rows").over(own)
+    present = F.when(F.col("customer").isNull(), 0).otherwise((F.col("held") > 0).cast("int"))
+    steps = (changes.withColumn("held", held).withColumn("present", present)
+             .withColumn("arrived", F.col("present") - F.coalesce(F.lag("present").over(own), F.lit(0))))
+    daily = steps.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("rows", "amount", "arrived")])
+    every = states.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null").select(
+        F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day")  # one row for each day
+    return every.join(daily, "day", "left").select("day", *[
+        F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in ("rows", "amount", "arrived")])
+
+
+def deleted_since(events: DataFrame, since_ms: int) -> DataFrame:
+    """Each key's last change and last row: ``row_key``, ``exists``, ``restorable``, ``deleted_ms``, ``after``.
+
+    A key is restorable if its last change is a delete committed at or after
+    ``since_ms`` and an earlier change tells its row.
+    """
+    order, is_row = F.struct("lsn", "offset"), F.col("op") != "d"
+    last = events.groupBy("row_key").agg(F.max_by(F.struct("op", "ts_ms"), order).alias("last"),
+                                         F.max_by(F.when(is_row, F.col("after")), F.when(is_row, order)).alias("after"))
+    gone = F.col("last.op") == "d"
+    return last.select("row_key", (~gone).alias("exists"), (gone & (F.col("last.ts_ms") >= since_ms) & F.col("after").isNotNull()).alias("restorable"),
+                       F.col("last.ts_ms").alias("deleted_ms"), "after")
+
+
 def value_changes(decoded: DataFrame, value: str) -> DataFrame:
     """Non-delete events where ``after.<value>`` differs from the key's previous one.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from rowtide.functions.time import local_date, local_instant
 from rowtide.operators import changelog as cl
 from rowtide.operators import state
 from rowtide.plans.common import records, registry, topic
-from rowtide.session import materialize
+from rowtide.session import materialize, new_job_dir
 
 
 def _decoded(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -60,6 +61,44 @@ def orders_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     return state.validity_history(_decoded(spark, root, "orders"))
 
 
+def open_orders_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Existing orders, their units and their customers at the end of every local day."""
+    events = state.keyed_events(_decoded(spark, root, "orders")).select("row_key", "lsn", "offset", "op", "ts_ms", "after")
+    states = materialize(state.daily_states(events, local_date(F.timestamp_millis("ts_ms"))), spark, "daily-states")
+    return state.running_totals(states, "customer_id", "quantity").toDF("day", "orders", "units", "customers")
+
+
+#: Local time since which deletes are taken back.
+CLEAN_UP = _dt.datetime(2025, 6, 1)
+
+
+def restore_deleted_rows(spark: SparkSession, root: str, since: _dt.datetime = CLEAN_UP) -> DataFrame:
+    """Bring back the rows deleted since a local time, as they were before.
+
+    Customers and products are written before the orders that name them.
+    Orders whose customer or product neither exists nor comes back are written
+    apart.  Returns all restored rows; fields that a topic lacks are null.
+    """
+    job, since_ms = new_job_dir(spark, "restore_deleted_rows"), int(local_instant(since).timestamp() * 1000)
+    known, parts = {}, []
+    for table in ("customers", "products", "orders"):
+        found = materialize(state.deleted_since(state.keyed_events(_decoded(spark, root, table)), since_ms), spark, f"deleted-{table}")
+        known[table] = found.where(F.col("exists") | F.col("restorable")).select(F.col("row_key").alias("_known"))
+        rows = found.where("restorable").select(F.lit(topic(table)).alias("topic"), "after.*", F.timestamp_millis("deleted_ms").alias("deleted_at"),
+                                                F.lit(False).alias("missing_parent"))
+        if table == "orders":
+            for column, parent in (("customer_id", "customers"), ("product_id", "products")):
+                parents = known[parent].withColumn("_found", F.lit(True))
+                rows = (rows.join(parents, F.col(column) == F.col("_known"), "left")
+                        .withColumn("missing_parent", F.col("missing_parent") | (F.col(column).isNotNull() & F.col("_found").isNull()))
+                        .drop("_known", "_found"))
+        rows.write.partitionBy("missing_parent").parquet(f"{job}/{table}")
+        parts.append(spark.read.schema(rows.schema).parquet(f"{job}/{table}"))
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    columns = ("name", "email", "tier", "price", "customer_id", "product_id", "quantity", "note")
+    return every.select("topic", "id", *[c for c in columns if c in every.columns], "deleted_at", "missing_parent")
+
+
 def price_history(spark: SparkSession, root: str) -> DataFrame:
     """Every price change of every product with the price it replaced."""
     return state.value_changes(_decoded(spark, root, "products"), "price")

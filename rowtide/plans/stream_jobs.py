@@ -206,6 +206,15 @@ def current_state_customers_stream(spark: SparkSession, root: str) -> DataFrame:
     return _merge_one(spark, root, "customers")
 
 
+def product_demand_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and units per product, kept up to date from the change stream."""
+    job = new_job_dir(spark, "product_demand_stream")
+    dec = cl.decode_topic(stream_table(spark, root, "change_records"), registry(spark, root), topic("orders"),
+                          columns=["topic", "key", "value", "offset"])
+    stateful.keep_demand(cl.good(dec), f"{job}/demand", f"{job}/checkpoint").awaitTermination()
+    return stateful.read_demand(spark, f"{job}/demand")
+
+
 def change_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Running hourly change counts per table and op over the change stream."""
     reg = registry(spark, root)
