@@ -28,7 +28,7 @@ BEST = 20
 #: Queries are answered in blocks of about so many bytes; each block is sent to every task.
 BLOCK_BYTES = 4 << 20
 #: Documents are searched in shards of about so many bytes.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
 
 
 def term_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
