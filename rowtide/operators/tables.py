@@ -87,6 +87,26 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, unique: str, order) ->
     return fresh.unionByName(rows.where(F.col(unique).isNull()))
 
 
+#: Up to so many values are looked up by a list; more need a pass over the whole column.
+LISTED_VALUES = 10_000
+
+
+def lookup_options(column: str, rows: int = 1_000_000) -> dict[str, str]:
+    """Parquet options that give each file written a Bloom filter of ``column``, for about so many rows in a file."""
+    return {f"parquet.bloom.filter.enabled#{column}": "true", f"parquet.bloom.filter.expected.ndv#{column}": str(rows)}
+
+
+def holding(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The rows of ``table`` that share a value of ``column`` with ``rows``, or all of it if ``rows`` has very many values.
+
+    Spark hands the listed values to the scan, which skips each file and row
+    group whose Bloom filter (see ``lookup_options``) has none of them, so a
+    small load into a very large table reads little of it.
+    """
+    values = [r[0] for r in rows.select(column).where(F.col(column).isNotNull()).distinct().limit(LISTED_VALUES + 1).collect()]
+    return table if len(values) > LISTED_VALUES else table.where(F.col(column).isin(values))
+
+
 def serial_ids(rows: DataFrame, order, start: int, out: str = "id", materialize=None) -> DataFrame:
     """Consecutive ids ``start, start+1, ...`` in ``order``, as a serial column gives."""
     return consecutive_numbers(rows, order, out, start=start, materialize=materialize)

@@ -84,6 +84,8 @@ def load_signups(spark: SparkSession, customers_path: str, signups: DataFrame, r
     What becomes of each line is first written beside the table, in one step.
     Lines found there are not loaded again, their ids are never given again,
     and rows that a broken-off load has not appended yet are appended first.
+    The table's files have Bloom filters of their emails, so that a small load
+    reads only those that may hold one of its own.
     """
     loads_path = f"{customers_path}_loads"
     target = spark.read.parquet(customers_path)
@@ -99,7 +101,8 @@ def load_signups(spark: SparkSession, customers_path: str, signups: DataFrame, r
     checked = tables.conform_types(numbered, CUSTOMER_TYPES)
     accepted = checked.where(F.col("accepted")).select("id", "batch_id", "line", "name", "email")
     # Identical resubmitted rows tie on (batch_id, line); the lower id is the first.
-    inserted = tables.insert_if_absent(target, accepted, "email", [*INSERT_ORDER, "id"]).select("id", F.lit(True).alias("inserted"))
+    stored = tables.holding(target, accepted, "email")
+    inserted = tables.insert_if_absent(stored, accepted, "email", [*INSERT_ORDER, "id"]).select("id", F.lit(True).alias("inserted"))
     decided = materialize(checked.select("id", "batch_id", "line", "name", "email", "reason", "accepted")
                           .join(inserted, "id", "left").fillna(False, ["inserted"]), spark, "signup_decisions")
     decided.write.mode("append").parquet(loads_path)
@@ -112,8 +115,9 @@ def _append_missing(spark: SparkSession, decided: DataFrame, customers_path: str
     rejected = decided.where(~F.col("accepted")).select("id", "batch_id", "line", "name", "email", "reason")
     for rows, path in ((decided.where("inserted").select("id", "name", "email"), customers_path), (rejected, rejects_path)):
         if _exists(spark, path):
-            rows = rows.join(spark.read.parquet(path).select("id"), "id", "left_anti")
-        materialize(rows, spark, "signup_rows").write.mode("append").parquet(path)
+            first = rows.agg(F.min("id")).first()[0]  # ids only grow, so the scan skips older files
+            rows = rows.join(spark.read.parquet(path).select("id").where(F.col("id") >= F.lit(first)), "id", "left_anti")
+        materialize(rows, spark, "signup_rows").write.mode("append").options(**tables.lookup_options("email")).parquet(path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -187,7 +191,8 @@ def create_if_absent(spark: SparkSession, path: str, initial: DataFrame) -> bool
     """Create a table at ``path`` from ``initial`` unless it exists."""
     if _exists(spark, path):
         return False
-    initial.write.parquet(path)
+    options = tables.lookup_options("email") if "email" in initial.columns else {}
+    initial.write.options(**options).parquet(path)
     return True
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.time import local_hour, local_time
 from rowtide.operators.lake import ingested_on, latest_nonempty_file, write_by_day
+from rowtide.operators.tables import holding
 from rowtide.plans.lake_jobs import lake_retrieval_preview
 from rowtide.plans.table_jobs import create_if_absent, load_signups
 from rowtide.session import new_job_dir
@@ -40,6 +41,27 @@ def test_a_load_that_broke_off_is_finished_by_the_next(spark):
     assert sorted(r.id for r in spark.read.parquet(f"{job}/customers").collect()) == [1, 2]
 
 
+def scanned_rows(df):
+    """How many rows the scans of a query have read."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    while "FileSourceScan" not in plan.getClass().getName():
+        plan = plan.executedPlan() if "Adaptive" in plan.getClass().getName() else plan.child()
+    return plan.metrics().get("numOutputRows").get().value()
+
+
+def test_a_small_load_reads_only_files_that_may_hold_its_emails(spark):
+    path = f"{new_job_dir(spark, 'test')}/customers"
+    customers = spark.range(8000).select("id", F.lit("n").alias("name"), F.concat(F.md5(F.col("id").cast("string")), F.lit("@x")).alias("email"))
+    create_if_absent(spark, path, customers.repartition(8))
+    load = customers.where("id in (5, 6)").union(spark.createDataFrame([(1, "n", "new@x"), (2, "n", None)], "id long, name string, email string"))
+    found = holding(spark.read.parquet(path), load, "email")
+    assert sorted(r.id for r in found.collect()) == [5, 6]
+    assert scanned_rows(found) <= 2000
+    signups = spark.createDataFrame([(1, 1, "n", "new@x"), (1, 2, "n", customers.where("id = 5").first().email)], SIGNUPS)
+    assert [tuple(r) for r in load_signups(spark, path, signups, f"{path}_rejects").collect()] == [(8000, "n", "new@x")]
+
+
 def test_half_written_table_is_not_taken_as_finished(spark):
     path = f"{new_job_dir(spark, 'test')}/t"
     spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
