@@ -144,7 +144,8 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS, shard: int
                                 pa.array(p.anchor.view(np.int64)), pa.array(p.content.view(np.int64))],
                                names=["doc", "start", "end", "anchor", "content"])
 
-    found = map_texts(documents, "text", cut, f"{_SPANS}, anchor long, content long")
+    # Written once, because finding passages reads and hashes all texts.
+    found = materialize(map_texts(documents, "text", cut, f"{_SPANS}, anchor long, content long"), spark, "passages")
     shared = (found.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.count(F.lit(1)).alias("n"))
               .where("low < high").select("anchor", "n"))
     found = materialize(_join_frequent(found, materialize(shared, spark, "shared-anchors"), ["anchor"]), spark, "shared-passages")
