@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.text import slices
-from rowtide.llm.tokens import encoding, read_ranks, token_ids
+from rowtide.llm.tokens import read_ranks, token_ids, tokenizer
 from rowtide.session import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -38,13 +38,13 @@ def tokenized(df: DataFrame, ranks: bytes, id: str, text: str, source: str, end_
     the task and ``before`` how many tokens of the queue precede in that task.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, row, filled = TaskContext.get().partitionId(), 0, {}
+        encoder, part, row, filled = tokenizer(ranks), TaskContext.get().partitionId(), 0, {}
         kind = _id_type(ranks)
         for batch in batches:
             for piece in slices(batch, "text"):
                 ids, n, before = [], [], []
                 for text_, queue in zip(piece.column("text").to_pylist(), piece.column("queue").to_pylist()):
-                    found = token_ids(ranks, text_ or "")
+                    found = token_ids(encoder, text_ or "")
                     found.append(end_id)
                     ids.append(np.array(found, kind).tobytes())
                     n.append(len(found))
@@ -61,7 +61,7 @@ def tokenized(df: DataFrame, ranks: bytes, id: str, text: str, source: str, end_
 
 
 def _id_type(ranks: bytes) -> np.dtype:
-    return np.dtype("<u2" if encoding(ranks).n_vocab <= 1 << 16 else "<u4")
+    return np.dtype("<u2" if tokenizer(ranks).split.n_vocab <= 1 << 16 else "<u4")
 
 
 def sequences(total: int, length: int, start: int, end: int) -> np.ndarray:

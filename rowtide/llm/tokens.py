@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import re
 from functools import lru_cache
+from typing import NamedTuple
 
 import tiktoken
 from pyspark.sql import SparkSession
@@ -27,46 +28,45 @@ def read_ranks(spark: SparkSession, path: str) -> bytes:
         return file.read()
 
 
-def _merges(ranks: bytes) -> dict[bytes, int]:
-    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+class Tokenizer(NamedTuple):
+    """The encoding of a vocabulary, and one that takes a whole text as one piece."""
+
+    split: tiktoken.Encoding
+    unsplit: tiktoken.Encoding
 
 
 @lru_cache(2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+def tokenizer(ranks: bytes) -> Tokenizer:
     """The tokenizer of a rank file.
 
     Vocabularies of this kind have one special token more than the file lists,
     right after the others.
     """
-    merges = _merges(ranks)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={END_OF_TEXT: max(merges.values()) + 1})
-
-
-@lru_cache(2)
-def _unsplit_encoding(ranks: bytes) -> tiktoken.Encoding:
-    """As ``encoding``, but the whole text is one piece."""
-    return tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=_merges(ranks), special_tokens={})
+    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    special = {END_OF_TEXT: max(merges.values()) + 1}
+    return Tokenizer(tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=special),
+                     tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=merges, special_tokens={}))
 
 
-def token_ids(ranks: bytes, text: str) -> list[int]:
+def token_ids(tokenizer: Tokenizer, text: str) -> list[int]:
     """The ids of a text; where it holds the special token's string, that is one token.
 
     The split pattern can't take very long runs of white space.  Such a run is
     one piece up to its last character, which belongs to what follows, so it
     is encoded apart.
     """
-    tokenizer = encoding(ranks)
+    split, unsplit = tokenizer
     if len(text) < LONG_RUN_CHARACTERS or LONG_RUN.search(text) is None:
-        return tokenizer.encode(text, allowed_special="all") if END_OF_TEXT in text else tokenizer.encode_ordinary(text)
+        return split.encode(text, allowed_special="all") if END_OF_TEXT in text else split.encode_ordinary(text)
     ids: list[int] = []
     for i, part in enumerate(text.split(END_OF_TEXT)):
         if i:
-            ids.append(tokenizer.eot_token)
+            ids.append(split.eot_token)
         at = 0
         for run in LONG_RUN.finditer(part):
             end = run.end() - (run.end() < len(part))
-            ids += tokenizer.encode_ordinary(part[at:run.start()])
-            ids += _unsplit_encoding(ranks).encode_ordinary(part[run.start():end])
+            ids += split.encode_ordinary(part[at:run.start()])
+            ids += unsplit.encode_ordinary(part[run.start():end])
             at = end
-        ids += tokenizer.encode_ordinary(part[at:])
+        ids += split.encode_ordinary(part[at:])
     return ids

@@ -8,13 +8,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from rowtide.llm.packing import pack, round_robin
-from rowtide.llm.tokens import token_ids
+from rowtide.llm.tokens import token_ids, tokenizer
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
 TOKENIZER = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
 with open(RANKS, "rb") as file:
-    VOCABULARY = file.read()
+    VOCABULARY = tokenizer(file.read())
 
 
 @settings(max_examples=300, deadline=None)
