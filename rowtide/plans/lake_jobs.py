@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.time import LAKE_ZONE, local_time
 from rowtide.operators import lake
+from rowtide.operators.companions import companions
 from rowtide.session import materialize, new_job_dir
 from rowtide.sources.tables import read_table
 
@@ -60,6 +61,11 @@ def lake_latest_per_id(spark: SparkSession, root: str) -> DataFrame:
     return lake.latest_per_id(_lake(spark, root))
 
 
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """For each product the five others that most of its customers have also ordered, from the whole order history."""
+    return companions(_lake(spark, root), "customer_id", "product_id").toDF("product_id", "rank", "other_id", "customers")
+
+
 def lake_partition_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the lake table with one folder per local ingestion day; count per day."""
     path = f"{new_job_dir(spark, 'lake_partition_by_day')}/orders"
@@ -176,3 +182,13 @@ SELECT topic,
        max(modificationTime) FILTER (WHERE data_like AND length > 0) AS last_modified
 FROM f GROUP BY topic
 """
+
+PRODUCTS_WITH_COMMON_CUSTOMERS_SQL = """
+WITH held AS (SELECT DISTINCT customer_id, product_id FROM orders_lake WHERE customer_id IS NOT NULL AND product_id IS NOT NULL),
+common AS (
+  SELECT a.product_id, b.product_id AS other_id, count(*) AS customers
+  FROM held a JOIN held b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id
+  GROUP BY ALL HAVING count(*) > 1)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY customers DESC, other_id) AS INTEGER) AS rank, other_id, customers
+FROM common QUALIFY rank <= 5
+"""
