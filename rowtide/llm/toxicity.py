@@ -27,6 +27,11 @@ TRAINING_DOCUMENTS = 8000
 MIN_DOCUMENTS = 3
 #: Its documents' labels must also differ from the average by so many standard deviations of chance.
 MIN_DEVIATIONS = 4.0
+#: Words that only tell together: each must be in this share of the learned documents, and both in so many.
+PAIR_SHARE = 0.01
+MIN_PAIR_DOCUMENTS = 10
+#: How much better (as a G statistic) the pair must tell the label than each of the two without the other.
+MIN_PAIR_GAIN = 60.0
 EPOCHS = 8
 
 
@@ -70,25 +75,75 @@ def telling_terms(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     return (n >= MIN_DOCUMENTS) & (np.abs(ones - n * share) > MIN_DEVIATIONS * np.sqrt(n * share * (1 - share)))
 
 
+def _gain(ones: np.ndarray, n: np.ndarray, other_ones: np.ndarray, other_n: np.ndarray) -> np.ndarray:
+    """The G statistic of two shares of label 1 against one common share."""
+    def likelihood(k: np.ndarray, of: np.ndarray) -> np.ndarray:
+        return sum(part * np.log(np.maximum(part, 1) / np.maximum(of, 1)) for part in (k, of - k))
+
+    return 2 * (likelihood(ones, n) + likelihood(other_ones, other_n) - likelihood(ones + other_ones, n + other_n))
+
+
+def paired_terms(texts: list[np.ndarray], labels: np.ndarray, block: int = 1024) -> np.ndarray:
+    """Which terms are in a pair that says more about the label than either of its terms does without the other.
+
+    Texts with the same terms count once, so copies are no evidence.  Counts of
+    pairs are made for ``block`` terms by ``block`` at a time.
+    """
+    size, found = 1 << TERM_BITS, np.zeros(1 << TERM_BITS, bool)
+    distinct = sorted({(-label, t.tobytes()) for t, label in zip(texts, labels)})  # label 1 comes first
+    texts = [np.frombuffer(t, np.int64) for _, t in distinct]
+    y = np.array([-label for label, _ in distinct])
+    toxic = int(y.sum())
+    terms = np.concatenate([*texts, np.empty(0, np.int64)])
+    doc = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    n, ones = np.bincount(terms, minlength=size), np.bincount(terms, y[doc], size)
+    frequent = np.flatnonzero(n >= max(MIN_PAIR_DOCUMENTS, PAIR_SHARE * len(texts)))
+    order = np.argsort(terms, kind="stable")
+    terms, doc = terms[order], doc[order]
+
+    def held(some: np.ndarray) -> np.ndarray:
+        """A matrix of which texts hold ``some`` terms."""
+        matrix = np.zeros((len(texts), len(some)), np.float32)
+        for column, (begin, end) in enumerate(zip(np.searchsorted(terms, some), np.searchsorted(terms, some, "right"))):
+            matrix[doc[begin:end], column] = 1
+        return matrix
+
+    blocks = [frequent[i:i + block] for i in range(0, len(frequent), block)]
+    for i, left in enumerate(blocks):
+        in_left = held(left)
+        for right in blocks[i:]:
+            in_right = held(right)
+            both_ones = in_left[:toxic].T @ in_right[:toxic]
+            both = both_ones + in_left[toxic:].T @ in_right[toxic:]
+            a, b = np.nonzero(both >= MIN_PAIR_DOCUMENTS)
+            k, m = both_ones[a, b].astype(np.float64), both[a, b].astype(np.float64)
+            a, b = left[a], right[b]
+            tells = np.minimum(_gain(k, m, ones[a] - k, n[a] - m), _gain(k, m, ones[b] - k, n[b] - m)) > MIN_PAIR_GAIN
+            found[a[tells]] = found[b[tells]] = True
+    return found
+
+
 def fit(texts: list[np.ndarray], labels: np.ndarray, factors: int = FACTORS, epochs: int = EPOCHS, rate: float = 0.5,
         lasso: float = 0.5) -> FactorizationMachine:
     """Learn from the distinct terms of each text, one text after the other.
 
-    Only ``telling_terms`` count, so ordinary words don't add up to a score in
-    long texts.  The weights follow the regularised leader; terms without a
-    weight take no part in pairs.
+    Only ``telling_terms`` and ``paired_terms`` count, so ordinary words don't
+    add up to a score in long texts.  The weights follow the regularised
+    leader; telling terms without a weight take no part in pairs.
     """
     rng = np.random.default_rng(7)
-    size, known = 1 << TERM_BITS, telling_terms(texts, labels)
+    size, in_pairs = 1 << TERM_BITS, paired_terms(texts, labels)
+    known = telling_terms(texts, labels) | in_pairs
     texts = [t[known[t]] for t in texts]
     w, z, n = np.zeros(size), np.zeros(size), np.zeros(size)
     v, v_seen = rng.normal(0, 0.01, (size, factors)), np.ones((size, factors))
+    v[in_pairs] *= 10  # large enough for the two to find each other
     share = (labels.sum() + 1) / (len(labels) + 2)
     bias, bias_seen = np.log(share / (1 - share)), 1.0
     for _ in range(epochs):
         for i in rng.permutation(len(texts)):
             t = texts[i]
-            paired = t[w[t] != 0]
+            paired = t[(w[t] != 0) | in_pairs[t]]
             vt = v[paired]
             together = vt.sum(axis=0)
             score = bias + w[t].sum() + ((together ** 2).sum() - (vt ** 2).sum()) / 2
@@ -102,12 +157,16 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, factors: int = FACTORS, epo
             step = g * (together - vt)
             v_seen[paired] += step ** 2
             v[paired] -= rate * step / np.sqrt(v_seen[paired])
-    return FactorizationMachine(float(bias), w.astype(np.float32), (v * (w != 0)[:, None]).astype(np.float32))
+    return FactorizationMachine(float(bias), w.astype(np.float32), (v * ((w != 0) | in_pairs)[:, None]).astype(np.float32))
 
 
 def train(df: DataFrame, labels: DataFrame, usable: Column, label: str = "toxic", id: str = "doc_id", text: str = "text",
           most: int = TRAINING_DOCUMENTS) -> FactorizationMachine:
-    """Learn ``label`` from up to ``most`` documents whose labels are ``usable``."""
+    """Learn ``label`` from up to ``most`` documents whose labels are ``usable``.
+
+    Null texts count as empty, null labels are left out, and a document that
+    occurs several times is learned from as often.
+    """
     def termed(batch: pa.RecordBatch) -> pa.RecordBatch:
         terms, first = distinct_terms(batch.column("text"))
         lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(terms.astype(np.int32)))

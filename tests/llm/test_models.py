@@ -66,6 +66,30 @@ def test_toxicity(spark, documents, labels):
     assert accuracy(scores, labels(toxic)) > 0.97 and scores.count() == len(texts) + len(ODD)
 
 
+@pytest.mark.parametrize("toxic", [lambda a, b: a != b, lambda a, b: a == b])
+def test_words_that_tell_only_together_are_learned(spark, documents, labels, toxic):
+    """A text is toxic by whether it holds one or both of two words; each word alone says nothing."""
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(5, 9))) for _ in range(2000)]
+    texts, marks = [], []
+    for i in range(1500):
+        a, b = rng.random() < 0.5, rng.random() < 0.5
+        marks.append((i, int(toxic(a, b))))
+        texts.append((i, " ".join(rng.choices(words, k=rng.randint(20, 100)) + ["zorp"] * a + ["quix"] * b)))
+    docs = documents(texts + ODD)
+    scores = toxicity.score(docs, toxicity.train(docs, labels(marks), ~held_out(), "value"))
+    assert accuracy(scores, labels(marks)) > 0.95
+
+
+def test_pair_counts_in_blocks_equal_one_block():
+    rng = np.random.default_rng(8)
+    texts = [np.unique(rng.integers(0, 60, rng.integers(0, 40))) for _ in range(600)]
+    labels = np.array([float((3 in t) != (50 in t)) for t in texts])
+    found = toxicity.paired_terms(texts, labels)
+    assert np.flatnonzero(found).tolist() == [3, 50]
+    assert (toxicity.paired_terms(texts, labels, block=7) == found).all()
+
+
 def test_factorization_machine_equals_its_definition():
     rng = np.random.default_rng(4)
     machine = toxicity.FactorizationMachine(0.3, rng.normal(size=50), rng.normal(size=(50, 4)))
