@@ -65,14 +65,11 @@ def consecutive_numbers(df: DataFrame, order, out: str, group=(), start=0, mater
     arbitrary consecutive numbers.
     """
     group, order = list(group), list(order)
-    n = df.sparkSession.sparkContext.defaultParallelism
-    nparts = max(n, df.rdd.getNumPartitions()) if not df.isStreaming else n
     keys = [*group, *order]
-    placed = (df.repartitionByRange(nparts, *keys).sortWithinPartitions(*keys)
+    placed = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
-    if materialize is not None:
-        placed = materialize(placed)
+    placed = materialize(placed) if materialize else session.materialize(placed, df.sparkSession, "placed")
     g = group or []
     counts = placed.groupBy("_pid", *g).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_p0"))
     w = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1) if g else \

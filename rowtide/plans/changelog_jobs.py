@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators import changelog as cl
 from rowtide.operators.decode import REASON_SHORT
 from rowtide.plans.common import records, registry, topic, topics
-from rowtide.session import new_job_dir
+from rowtide.session import materialize, new_job_dir
 from rowtide.sources.tables import stream_table
+from rowtide.streaming.ingest import land_apart
 from rowtide.streaming.sinks import run_available
 
 
@@ -36,7 +39,7 @@ def frame_strip(spark: SparkSession, root: str) -> DataFrame:
 
 def avro_decode(spark: SparkSession, root: str) -> DataFrame:
     """Orders envelopes decoded by their own schema ids; bad values flagged."""
-    dec = cl.decode_topic(records(spark, root), registry(spark, root), topic("orders"))
+    dec = cl.decode_topic(records(spark, root), registry(spark, root, [topic("orders")]), topic("orders"))
     return dec.select("partition", "offset", "op", "lsn", "ts_ms", "before_id",
                       *[F.col("after").getField(c).alias(c) for c in dec.schema["after"].dataType.names],
                       cl.is_corrupt().alias("corrupt"))
@@ -49,7 +52,7 @@ def drop_null_events(spark: SparkSession, root: str) -> DataFrame:
 
 def after_image(spark: SparkSession, root: str) -> DataFrame:
     """Post-change orders rows with record position, as the lake stores them."""
-    dec = cl.decode_topic(records(spark, root), registry(spark, root), topic("orders"))
+    dec = cl.decode_topic(records(spark, root), registry(spark, root, [topic("orders")]), topic("orders"))
     return cl.after_image(dec, keep=("partition", "offset"))
 
 
@@ -62,21 +65,16 @@ def changelog_inspect(spark: SparkSession, root: str) -> DataFrame:
 def dead_letter_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine undecodable records with a reason; good records still land.
 
-    Writes the quarantine table and the lake tables of the good records in
-    one pass over the decoded log, then returns the quarantine table.
+    Each topic is decoded once and written with its bad records apart.  The
+    quarantine and the topic's lake table are then made from what was written.
     """
-    from rowtide.streaming.ingest import land_batch
-
-    reg = registry(spark, root)
-    recs = records(spark, root)
+    reg = registry(spark, root, topics())
     job = new_job_dir(spark, "dead_letter_quarantine")
-    bad = (cl.distinct_records(cl.decode_topics(recs, reg, topics()).where(cl.is_corrupt()))
-           .select("topic", "partition", "offset",
-                   F.when(F.col("reason") != REASON_SHORT, F.col("schema_id")).alias("schema_id"),
-                   "reason", F.hex("value").alias("value_hex")))
-    bad.write.parquet(f"{job}/quarantine")
-    land_batch(spark, recs, reg, topics(), f"{job}/lake")
-    return spark.read.parquet(f"{job}/quarantine")
+    found = [land_apart(cl.topic_route(records(spark, root), t), reg, t, f"{job}/lake") for t in topics()]
+    bad = reduce(DataFrame.unionByName, found).select(
+        "topic", "partition", "offset", F.when(F.col("reason") != REASON_SHORT, F.col("schema_id")).alias("schema_id"),
+        "reason", F.hex("value").alias("value_hex"))
+    return materialize(bad, spark, "quarantine")
 
 
 # Reference SQL (DuckDB) of the results above, over the tables as views.

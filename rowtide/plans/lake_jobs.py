@@ -183,6 +183,12 @@ SELECT topic,
 FROM f GROUP BY topic
 """
 
+LATEST_LAKE_ROWS_SQL = """
+SELECT id, customer_id, product_id, quantity, note, ingestion_ts FROM orders_lake WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingestion_ts DESC NULLS LAST, customer_id DESC NULLS LAST,
+                           product_id DESC NULLS LAST, quantity DESC NULLS LAST, note DESC NULLS LAST) = 1
+"""
+
 PRODUCTS_WITH_COMMON_CUSTOMERS_SQL = """
 WITH held AS (SELECT DISTINCT customer_id, product_id FROM orders_lake WHERE customer_id IS NOT NULL AND product_id IS NOT NULL),
 common AS (

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from rowtide.functions.time import local_date, local_instant
 from rowtide.operators import changelog as cl
 from rowtide.operators import state
-from rowtide.plans.common import records, registry, topic
+from rowtide.plans.common import records, registry, topic, topics
 from rowtide.session import materialize, new_job_dir
 
 
 def _decoded(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return cl.decode_topic(records(spark, root), registry(spark, root), topic(table))
+    return cl.decode_topic(records(spark, root), registry(spark, root, [topic(table)]), topic(table))
 
 
 def current_state_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -106,7 +106,7 @@ def price_history(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_enriched_asof(spark: SparkSession, root: str) -> DataFrame:
     """Placed orders with the customer's email and product price at commit time."""
-    reg = registry(spark, root)
+    reg = registry(spark, root, topics())
     recs = records(spark, root)
     orders = (state.keyed_events(cl.decode_topic(recs, reg, topic("orders")))
               .where(F.col("op").isin("r", "c"))
@@ -158,7 +158,6 @@ def sales_report(spark: SparkSession, root: str) -> DataFrame:
 
 def delete_log(spark: SparkSession, root: str) -> DataFrame:
     """Keys, log positions and commit times of deleted rows."""
-    from rowtide.plans.common import topics
-    dec = cl.decode_topics(records(spark, root), registry(spark, root), topics())
+    dec = cl.decode_topics(records(spark, root), registry(spark, root, topics()), topics())
     return (cl.good(dec).where(F.col("op") == "d")
             .select("topic", F.col("before_id").alias("id"), "lsn", "ts_ms").distinct())

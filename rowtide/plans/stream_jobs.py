@@ -35,7 +35,7 @@ def _topic_opener(spark: SparkSession, root: str):
 
 
 def _ingest_one(spark: SparkSession, root: str, table: str) -> DataFrame:
-    reg = registry(spark, root)
+    reg = registry(spark, root, [topic(table)])
     bucket = new_job_dir(spark, f"ingest_{table}")
     t = topic(table)
     ingest.run_topic_ingest(stream_table(spark, root, "change_records"), reg, t, bucket)
@@ -101,7 +101,7 @@ def ingest_and_merge(records: DataFrame, reg: SchemaRegistry, t: str, bucket: st
 
 def customer_erasure(spark: SparkSession, root: str) -> DataFrame:
     """Land the customers history and erase the personal data of customers whose last change is a delete."""
-    reg = registry(spark, root)
+    reg = registry(spark, root, [topic("customers")])
     bucket, t = new_job_dir(spark, "customer_erasure"), topic("customers")
     schema = ingest.lake_schema(reg, t)
     table = ingest.lake_table(spark, bucket, t)
@@ -128,7 +128,7 @@ def replay_from_time(spark: SparkSession, root: str, since: _dt.datetime = REPLA
 
 def replay_into(spark: SparkSession, root: str, bucket: str, since: _dt.datetime) -> DataFrame:
     """Land what the change topics hold from an instant on in the lake under ``bucket``; returns it with its positions."""
-    reg, recs = registry(spark, root), read_table(spark, root, "change_records")
+    reg, recs = registry(spark, root, topics()), read_table(spark, root, "change_records")
     wanted = cl.changelog_scan(recs, topics(), starting=cl.offsets_at(recs, topics(), since))
     parts = []
     for t in topics():
@@ -141,7 +141,7 @@ def replay_into(spark: SparkSession, root: str, bucket: str, since: _dt.datetime
 
 def strict_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Land the topics in strict mode and report which ones a corrupt value stopped, and where."""
-    reg = registry(spark, root)
+    reg = registry(spark, root, topics())
     bucket = new_job_dir(spark, "strict_ingest")
     parts = []
     for o in ingest.strict_ingest(_topic_opener(spark, root), reg, topics(), bucket):
@@ -155,7 +155,7 @@ def strict_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def changelog_replay_batch(spark: SparkSession, root: str) -> DataFrame:
     """Replay the whole log in batch into the three lake tables; summarise them."""
-    reg = registry(spark, root)
+    reg = registry(spark, root, topics())
     bucket = new_job_dir(spark, "changelog_replay_batch")
     status = ingest.land_batch(spark, read_table(spark, root, "change_records"), reg, topics(), bucket)
     parts = [ingest.read_lake(spark, bucket, reg, s.topic).groupBy("id").count()
@@ -177,7 +177,7 @@ def lake_append(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_ingest_orders(spark: SparkSession, root: str) -> DataFrame:
     """Land each orders record once, dropping redelivered copies."""
-    reg = registry(spark, root)
+    reg = registry(spark, root, [topic("orders")])
     bucket = new_job_dir(spark, "dedup_ingest_orders")
     t = topic("orders")
     recs = stateful.dedup_stream(cl.topic_route(stream_table(spark, root, "change_records"), t),
@@ -187,7 +187,7 @@ def dedup_ingest_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _merge_one(spark: SparkSession, root: str, table: str) -> DataFrame:
-    reg = registry(spark, root)
+    reg = registry(spark, root, [topic(table)])
     job = new_job_dir(spark, f"merge_{table}")
     dec = cl.decode_topic(stream_table(spark, root, "change_records"), reg, topic(table),
                           columns=["topic", "key", "value", "offset"])
@@ -209,7 +209,7 @@ def current_state_customers_stream(spark: SparkSession, root: str) -> DataFrame:
 def product_demand_stream(spark: SparkSession, root: str) -> DataFrame:
     """Orders and units per product, kept up to date from the change stream."""
     job = new_job_dir(spark, "product_demand_stream")
-    dec = cl.decode_topic(stream_table(spark, root, "change_records"), registry(spark, root), topic("orders"),
+    dec = cl.decode_topic(stream_table(spark, root, "change_records"), registry(spark, root, [topic("orders")]), topic("orders"),
                           columns=["topic", "key", "value", "offset"])
     stateful.keep_demand(cl.good(dec), f"{job}/demand", f"{job}/checkpoint").awaitTermination()
     return stateful.read_demand(spark, f"{job}/demand")
@@ -217,7 +217,7 @@ def product_demand_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def change_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Running hourly change counts per table and op over the change stream."""
-    reg = registry(spark, root)
+    reg = registry(spark, root, topics())
     job = new_job_dir(spark, "change_counts_stream")
     dec = cl.decode_topics(stream_table(spark, root, "change_records"), reg, topics())
     stateful.count_changes(cl.good(dec), f"{job}/counts", f"{job}/checkpoint").awaitTermination()

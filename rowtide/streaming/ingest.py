@@ -28,6 +28,7 @@ from rowtide.operators import changelog as cl
 from rowtide.operators.decode import row_struct
 from rowtide.operators.lake import all_null
 from rowtide.operators.lake_table import LakeTable, stream_id
+from rowtide.session import new_job_dir
 from rowtide.sources.registry import SchemaRegistry, value_subject
 from rowtide.streaming.sinks import await_all, start_append
 
@@ -198,6 +199,26 @@ def land_batch(spark: SparkSession, records: DataFrame, registry: SchemaRegistry
     return status
 
 
+def land_apart(records: DataFrame, registry: SchemaRegistry, topic: str, bucket: str) -> DataFrame:
+    """Land the records of one topic that decode in its lake table and return those that don't, copies once.
+
+    The log is decoded once, into a folder that keeps the two apart; only
+    records that don't decode keep their bytes.  Nothing of a topic without a
+    value schema lands.
+    """
+    spark, ready = records.sparkSession, registry.latest(value_subject(topic)) is not None
+    decoded = (cl.decode_topic(records, registry, topic, keep_binary=True) if ready
+               else cl.decode_topics(records, registry, [topic]))
+    decoded = decoded.withColumn("value", F.when(cl.is_corrupt(), F.col("value"))).drop("key", "before")
+    path = new_job_dir(spark, "decoded")
+    decoded.where(~cl.is_tombstone()).write.partitionBy("status").parquet(path)
+    written = spark.read.schema(decoded.schema).parquet(path)
+    if ready:
+        rows = cl.ingestion_stamp(cl.after_image(cl.good(written)))
+        lake_table(spark, bucket, topic).append(rows, f"load-{uuid.uuid4().hex}", 0)
+    return cl.distinct_records(written.where(cl.is_corrupt())).select(*cl.RECORD_ID, "schema_id", "reason", "value")
+
+
 def run_topic_ingest(records: DataFrame, registry: SchemaRegistry, topic: str, bucket: str,
                      fmt: str = "parquet") -> None:
     """Run one topic's ingest over all input available now, then stop.
